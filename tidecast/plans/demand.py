@@ -385,3 +385,63 @@ def forecast_error_overall(spark: SparkSession, data_dir: str) -> DataFrame:
         metrics.mse(a, f).alias("mse"),
         metrics.smape(a, f).alias("smape"),
     )
+
+
+# ------------------------------------------------------------ one-hot encoding
+
+
+def demand_one_hot_sources() -> dict:
+    d = F.col("date")
+    return {
+        "store": F.col("store"),
+        "item": F.col("item"),
+        "day_of_week": F.weekday(d),
+        "month": F.month(d),
+    }
+
+
+def demand_one_hot_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indicator columns that one-hot encoding of the panel creates, with row counts."""
+    from tidecast.operators.encode import level_counts
+
+    return level_counts(load_panel(spark, data_dir), demand_one_hot_sources())
+
+
+def demand_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel rows with store, item, weekday and month replaced by 0/1 indicators.
+
+    The vocabulary comes from one counting pass whose size is checked before it
+    reaches the driver; the encoding itself is a projection.
+    """
+    from tidecast.operators.encode import level_counts, one_hot, vocabulary
+
+    panel = load_panel(spark, data_dir)
+    sources = demand_one_hot_sources()
+    vocab = vocabulary(level_counts(panel, sources))
+    return one_hot(panel, sources, vocab, keep=["date", "sales", "id"])
+
+
+# ----------------------------------------------------------- approximate stats
+
+
+def approx_series_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 95th percentile of valid daily sales per series."""
+    cur = valid_current(load_current(spark, data_dir, cluster_by=SERIES))
+    out = cur.groupBy(*SERIES).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("sales", [0.5, 0.95], accuracy).alias("q"),
+    )
+    return out.select(
+        *SERIES, "n", F.col("q")[0].alias("median_approx"), F.col("q")[1].alias("p95_approx")
+    )
+
+
+def approx_store_item_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct items per store from a HyperLogLog++ sketch.
+
+    The sketch has a fixed size per store however many rows the store holds, and
+    partial sketches merge on the map side, so a dominant store costs no more
+    than the others.
+    """
+    hist = read_table(spark, data_dir, "demand_history").where(F.col("store").isNotNull())
+    return hist.groupBy("store").agg(F.approx_count_distinct("item", rsd).alias("n_items_approx"))
