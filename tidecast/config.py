@@ -72,3 +72,55 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
+
+
+def keep_table(df, job: str, name: str):
+    """Write ``df`` as Parquet under a new run folder and return it read back.
+
+    Used for tables a job must keep (such as every candidate's score); reading
+    the written copy also cuts the lineage of what follows.
+    """
+    spark = df.sparkSession
+    path = f"{run_dir(spark, job)}/{name}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+_SHIPPED_KEY = "spark.tidecast.shippedTo"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark application).
+
+    Operators that run Python inside tasks call this first. The package is
+    zipped into the shared run folder and added with ``addPyFile``, so executors
+    on any host fetch it from there.
+    """
+    import io
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if spark.conf.get(_SHIPPED_KEY, "") == app:
+        return
+    pkg = Path(__file__).resolve().parent
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for f in sorted(pkg.rglob("*")):
+            if f.is_file() and "__pycache__" not in f.parts:
+                zf.write(f, f.relative_to(pkg.parent).as_posix())
+    target = f"{run_dir(spark, 'pyfiles')}/{pkg.name}.zip"
+    if is_local_path(target):
+        os.makedirs(os.path.dirname(local_path(target)), exist_ok=True)
+        with open(local_path(target), "wb") as fh:
+            fh.write(buf.getvalue())
+    else:
+        jvm = sc._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(target)
+        fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+        out = fs.create(hpath)
+        out.write(bytearray(buf.getvalue()))
+        out.close()
+    sc.addPyFile(target)
+    spark.conf.set(_SHIPPED_KEY, app)
