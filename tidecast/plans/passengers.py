@@ -247,3 +247,14 @@ def ar1_difference_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     s = s.withColumn("_f", F.col("_y0") + F.sum("_zf").over(run))
     return _baseline(s, F.col("_f"))
+
+
+def passenger_decomposition_mul(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multiplicative trend, seasonal and residual parts of every route's series."""
+    from tidecast.operators.decompose import decompose
+
+    s = load_series(spark, data_dir)
+    w = Window.partitionBy(*KEY)
+    s = s.withColumn("_min", F.min("y").over(w)).where((F.col("n") >= 24) & (F.col("_min") > 0))
+    out = decompose(s.withColumn("_phase", F.month("t")), KEY, "t", "y", "_phase", "multiplicative")
+    return out.select("series_id", F.col("t").alias("month"), "total_passengers", "trend", "seasonal", "resid")
