@@ -124,3 +124,13 @@ def ship_package(spark: SparkSession) -> None:
         out.close()
     sc.addPyFile(target)
     spark.conf.set(_SHIPPED_KEY, app)
+
+
+def fit_partitions(spark: SparkSession) -> int:
+    """Partition count for model-fitting stages.
+
+    Fitting rows are few but each group is costly, so size-based coalescing
+    would pack all fits into one task. An explicit count is kept as is.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, 4 * spark.sparkContext.defaultParallelism)

@@ -32,7 +32,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidecast.config import ship_package
+from tidecast.config import fit_partitions, ship_package
 
 PERIOD = 12
 
@@ -189,7 +189,8 @@ def score_grid(series: DataFrame, keys: Sequence[str], model: str, candidates: n
 
     ship_package(series.sparkSession)
     cols = [*keys, "t", "y", "role"]
-    return series.select(*cols).groupBy(*keys).applyInPandas(run, schema)
+    n = fit_partitions(series.sparkSession)
+    return series.select(*cols).repartition(n, *keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def pick_winners(scores: DataFrame, keys: Sequence[str], params: Sequence[str],
@@ -260,4 +261,6 @@ def fit_forecast(series: DataFrame, keys: Sequence[str], model: str, horizon: in
         return out[names]
 
     ship_package(series.sparkSession)
-    return series.select(*keys, "t", "y", *pcols).groupBy(*keys).applyInPandas(run, schema)
+    n = fit_partitions(series.sparkSession)
+    rows = series.select(*keys, "t", "y", *pcols).repartition(n, *keys)
+    return rows.groupBy(*keys).applyInPandas(run, schema)

@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from tidecast.config import ship_package
+from tidecast.config import fit_partitions, ship_package
 
 # MacKinnon (1994) normal-approximation coefficients for the constant-only test.
 TAU_STAR = -1.61
@@ -94,4 +94,5 @@ def adf_test(series: DataFrame, keys: Sequence[str], t: str, y: str) -> DataFram
         return pd.DataFrame([row], columns=names)
 
     ship_package(series.sparkSession)
-    return series.select(*keys, t, y).groupBy(*keys).applyInPandas(run, schema)
+    n = fit_partitions(series.sparkSession)
+    return series.select(*keys, t, y).repartition(n, *keys).groupBy(*keys).applyInPandas(run, schema)

@@ -127,3 +127,23 @@ def co2_holt_winters_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         winners.select("station", "alpha", "beta", "gamma", "mae"), "station"
     )
     return out.select("station", "month", "co2", "yhat", "alpha", "beta", "gamma", "mae")
+
+
+def co2_sarima_forecast(spark: SparkSession, data_dir: str, horizon: int = 6) -> DataFrame:
+    """Per station: seasonal ARIMA orders chosen by AIC and by holdout MAE, refitted, forecast.
+
+    One row per station, criterion (``aic`` or ``mae``) and step ``h``.
+    """
+    from tidecast.operators import arima
+    from tidecast.plans.passengers import ORDERS, SARIMA_GRID, refit_winners
+
+    hold = holdout(spark, data_dir)
+    fits = keep_table(arima.fit_orders(hold, KEY, SARIMA_GRID, const=False), "co2_sarima_forecast", "fits")
+    ok = fits.where(F.col("status") == "ok")
+    out = []
+    for crit in ("aic", "mae"):
+        best = sm.pick_winners(ok, KEY, (crit, "cand_id"), score=crit)
+        fc = refit_winners(spark, hold.drop("role"), best, KEY, horizon)
+        out.append(fc.join(best.select("station", "aic", "mae"), "station").withColumn("criterion", F.lit(crit)))
+    res = out[0].unionByName(out[1])
+    return res.select("station", "criterion", "h", "month", "yhat", *ORDERS, "aic", "mae")

@@ -9,6 +9,7 @@ months from 1. Models are fitted on the first 120 months and scored on the next
 
 from __future__ import annotations
 
+import itertools
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -258,3 +259,142 @@ def passenger_decomposition_mul(spark: SparkSession, data_dir: str) -> DataFrame
     s = s.withColumn("_min", F.min("y").over(w)).where((F.col("n") >= 24) & (F.col("_min") > 0))
     out = decompose(s.withColumn("_phase", F.month("t")), KEY, "t", "y", "_phase", "multiplicative")
     return out.select("series_id", F.col("t").alias("month"), "total_passengers", "trend", "seasonal", "resid")
+
+
+# ----------------------------------------------------------- ARIMA and SARIMA
+
+ARIMA_ORDER = (1, 1, 1, 0, 0, 0)
+SARIMA_ORDER = (1, 1, 1, 1, 1, 1)
+ARIMA_GRID = [(p, d, q, 0, 0, 0) for p in range(4) for d in range(4) for q in range(4)]
+SARIMA_GRID = list(itertools.product(*[range(2)] * 6))
+ORDERS = ("p", "d", "q", "sp", "sd", "sq")
+
+
+def holdout_forecast_rows(hold: DataFrame, fits: DataFrame, keys=KEY) -> DataFrame:
+    """Test rows with the fitted forecast for their step and the series' MAE."""
+    keys = list(keys)
+    train_end = hold.where(F.col("role") == "train").groupBy(*keys).agg(F.max("t").alias("_end"))
+    test = hold.where(F.col("role") == "test").join(train_end, keys)
+    h = F.months_between("t", "_end").cast("int")
+    out = test.join(fits, keys).select(
+        *keys, F.col("t").alias("month"), F.col("y").alias("actual"),
+        F.element_at("forecast", h).alias("yhat"), "mae", *ORDERS, "status",
+    )
+    return out
+
+
+def arima_forecast(spark: SparkSession, data_dir: str, order=ARIMA_ORDER) -> DataFrame:
+    """ARIMA(1,1,1) with a constant per route on 120 months, forecast over the holdout."""
+    from tidecast.operators import arima
+
+    hold = holdout_series(spark, data_dir)
+    fits = arima.fit_orders(hold, KEY, [order], const=True).where(F.col("status") == "ok")
+    return holdout_forecast_rows(hold, fits).withColumnRenamed("actual", "total_passengers")
+
+
+def sarima_forecast(spark: SparkSession, data_dir: str, order=SARIMA_ORDER) -> DataFrame:
+    """Seasonal ARIMA(1,1,1)(1,1,1,12) without constant per route, over the holdout."""
+    from tidecast.operators import arima
+
+    hold = holdout_series(spark, data_dir)
+    fits = arima.fit_orders(hold, KEY, [order], const=False).where(F.col("status") == "ok")
+    return holdout_forecast_rows(hold, fits).withColumnRenamed("actual", "total_passengers")
+
+
+def arima_search_aic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 64 orders p, d, q in 0..3 per route; failed fits skipped; lowest AIC wins.
+
+    Orders with d = 3 are rejected, as differencing more than twice is not
+    supported. AIC values of different d are compared as they are.
+    """
+    from tidecast.operators import arima
+
+    hold = holdout_series(spark, data_dir)
+    fits = keep_table(arima.fit_orders(hold, KEY, ARIMA_GRID, const=True), "arima_search_aic", "fits")
+    ok = fits.where(F.col("status") == "ok")
+    n_ok = ok.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_fitted"))
+    best = sm.pick_winners(ok, KEY, ("aic", "cand_id"), score="aic")
+    return best.join(n_ok, list(KEY)).select("series_id", "p", "d", "q", "aic", "mae", "n_test", "n_fitted")
+
+
+def sarima_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passenger routes (120 + 24 months) and CO2 stations (to 1997-12, then 1998 on)."""
+    from tidecast.plans import co2
+
+    p = holdout_series(spark, data_dir).select(
+        F.lit("passenger_months").alias("source"), "series_id", "t", "y", "role"
+    )
+    c = co2.holdout(spark, data_dir).select(
+        F.lit("co2_readings").alias("source"), F.col("station").alias("series_id"), "t", "y", "role"
+    )
+    return p.unionByName(c)
+
+
+SARIMA_KEY = ("source", "series_id")
+
+
+def sarima_scores(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    from tidecast.operators import arima
+
+    fits = arima.fit_orders(sarima_series(spark, data_dir), SARIMA_KEY, SARIMA_GRID, const=False)
+    return keep_table(fits, job, "fits").where(F.col("status") == "ok")
+
+
+def sarima_search_aic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """64 seasonal orders (p,d,q)(P,D,Q) in {0,1}, period 12, per series; lowest AIC."""
+    ok = sarima_scores(spark, data_dir, "sarima_search_aic")
+    best = sm.pick_winners(ok, SARIMA_KEY, ("aic", "cand_id"), score="aic")
+    return best.select(*SARIMA_KEY, *ORDERS, "aic", "mae", "n_test")
+
+
+def refit_winners(spark: SparkSession, series: DataFrame, winners: DataFrame, keys, horizon: int) -> DataFrame:
+    """Refit each series' winning order on all its rows and forecast ``horizon`` steps."""
+    from tidecast.operators import arima
+
+    keys = list(keys)
+    full = series.withColumn("role", F.lit("train"))
+    fits = arima.fit_orders(full, keys, winners.select(*keys, "cand_id", *ORDERS), const=False,
+                            horizon=horizon).where(F.col("status") == "ok")
+    last = series.groupBy(*keys).agg(F.max("t").alias("_end"))
+    steps = fits.join(last, keys).select(
+        *keys, *ORDERS, "_end", F.posexplode("forecast").alias("_i", "yhat")
+    )
+    return steps.select(
+        *keys, (F.col("_i") + 1).alias("h"), F.add_months("_end", F.col("_i") + 1).alias("month"),
+        "yhat", *ORDERS,
+    )
+
+
+def sarima_search_mae(spark: SparkSession, data_dir: str, horizon: int = 6) -> DataFrame:
+    """Same grid, lowest holdout MAE per series; the winner is refitted and forecast ahead."""
+    ok = sarima_scores(spark, data_dir, "sarima_search_mae")
+    best = sm.pick_winners(ok, SARIMA_KEY, ("mae", "cand_id"), score="mae")
+    fc = refit_winners(spark, sarima_series(spark, data_dir), best, SARIMA_KEY, horizon)
+    return fc.join(best.select(*SARIMA_KEY, "mae"), list(SARIMA_KEY))
+
+
+def passenger_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route: the five model families on 120 training months, scored on the next 24.
+
+    Smoothing families are tuned by holdout MAE over their grids; ARIMA (with
+    constant, 64 orders) and seasonal ARIMA (64 orders, period 12) are chosen
+    by AIC. One row per route and family with its parameters, holdout MAE,
+    rank by MAE and ``is_best``.
+    """
+    from tidecast.operators import arima
+
+    hold = holdout_series(spark, data_dir).persist()
+    parts = []
+    for model, cands in (("ses", SES_GRID), ("holt", HOLT_GRID), ("hw_add", HW_GRID)):
+        params = sm.MODELS[model].params
+        best = sm.pick_winners(sm.score_grid(hold, KEY, model, cands), KEY, params)
+        parts.append(best.select("series_id", F.lit(model).alias("family"),
+                                 F.to_json(F.struct(*params)).alias("params"), "mae"))
+    for family, grid_, const in (("arima", ARIMA_GRID, True), ("sarima", SARIMA_GRID, False)):
+        fits = arima.fit_orders(hold, KEY, grid_, const=const).where(F.col("status") == "ok")
+        best = sm.pick_winners(fits, KEY, ("aic", "cand_id"), score="aic")
+        parts.append(best.select("series_id", F.lit(family).alias("family"),
+                                 F.to_json(F.struct(*ORDERS)).alias("params"), "mae"))
+    allf = reduce(DataFrame.unionByName, parts)
+    w = Window.partitionBy(*KEY).orderBy(F.col("mae").asc_nulls_last(), "family")
+    return allf.withColumn("rank", F.row_number().over(w)).withColumn("is_best", F.col("rank") == 1)
