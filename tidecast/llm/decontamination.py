@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.llm.language_model import WordHashes, _mixed
-from tidecast.llm.text import byte_slices, id_and_bytes, keep_rows, map_arrow
+from tidecast.llm.language_model import WordHashes
+from tidecast.llm.text import byte_slices, id_and_bytes, keep_rows, map_arrow, mixed
 
 WINDOW = 13
 SIMILARITY = 0.8
@@ -38,7 +38,7 @@ def _seeds(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     total = np.zeros(n, _U)
     for k, offset in enumerate(mask):
         total += words[offset:offset + n] * _U((2 * k + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
-    return _mixed(total)
+    return mixed(total)
 
 
 class Items:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.config import keep_table
-from tidecast.llm.text import byte_slices, id_and_bytes, map_arrow, word_slices
+from tidecast.llm.text import byte_slices, id_and_bytes, map_arrow, mixed, word_slices
 
 BLOCK_BITS = 12
 FILTER_BITS = 12  # for each stored level
@@ -61,16 +61,10 @@ class WordHashes(dict):
         return np.concatenate(parts), np.array(ends)
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> _U(32))) * _U(0xD6E8FEB86659FD93)
-    x = (x ^ (x >> _U(32))) * _U(0xD6E8FEB86659FD93)
-    return x ^ (x >> _U(32))
-
-
 def _pairs(before: np.ndarray, words: np.ndarray) -> np.ndarray:
     """A hash of each word pair that starts with the block bits of the word."""
     block = words >> _U(64 - BLOCK_BITS) << _U(64 - BLOCK_BITS)
-    return block | (_mixed(before * _U(0x9E3779B97F4A7C15) + words) >> _U(BLOCK_BITS))
+    return block | (mixed(before * _U(0x9E3779B97F4A7C15) + words) >> _U(BLOCK_BITS))
 
 
 def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -122,7 +116,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _positions(pairs: np.ndarray, level: int, probe: int, bits: np.ndarray | int) -> np.ndarray:
-    return _mixed(pairs + _U((level * PROBES + probe) * 0x632BE59BD9B4E019 % (1 << 64))) % np.asarray(bits, _U)
+    return mixed(pairs + _U((level * PROBES + probe) * 0x632BE59BD9B4E019 % (1 << 64))) % np.asarray(bits, _U)
 
 
 def _levels(counts: np.ndarray) -> np.ndarray:

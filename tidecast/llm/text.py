@@ -41,6 +41,13 @@ def word_slices(text: bytes | None, size: int = SLICE_BYTES) -> Iterator[list[by
         start = end
 
 
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Spreads 64-bit numbers so that every bit of the result depends on every bit given."""
+    for _ in range(2):
+        x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
+
+
 def byte_slices(texts: pa.Array, most: int = 4 << 20) -> Iterator[list[bytes | None]]:
     """The texts in turn, in lists of about ``most`` bytes, one text at least."""
     part, held = [], 0
