@@ -8,7 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.config import run_dir
-from tidecast.llm import decontamination, language_model, mixing, quality, simhash, token_count, token_files, vector_search
+from tidecast.llm import (
+    decontamination,
+    language_model,
+    mixing,
+    quality,
+    repeated_lines,
+    repeated_passages,
+    simhash,
+    token_count,
+    token_files,
+    vector_search,
+)
 from tidecast.llm.text import read_documents
 
 
@@ -56,6 +67,18 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.token_checksums(token_files.read_tokens(spark, path))
 
 
+def repeated_passage_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What cutting all passages of 200 bytes that stand in the corpus twice leaves of every document."""
+    cut = repeated_passages.cut_repeats(read_documents(spark, data_dir))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_line_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing later copies of line runs leaves of every document."""
+    cut = repeated_lines.without_repeated_lines(read_documents(spark, data_dir))
+    return cut.select("doc_id", "n_lines", "n_removed", "n_runs", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a mix of all sources by weight takes of every document."""
     return mixing.mixture(read_documents(spark, data_dir))
