@@ -45,14 +45,18 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     return levels.select("source", "source_size", F.least(unit * F.col("weight"), limit.cast("double")).alias("target"))
 
 
-def repeats(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS, draws: int = DRAWS) -> DataFrame:
+def sizes(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``source`` and ``size`` in words of each row, written once and read back."""
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    return keep_table(sized, "mixing", "sizes")
+
+
+def repeats(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS, draws: int = DRAWS) -> DataFrame:
     """One row per source with its ``rate`` and the hash ``seed`` of its draw.
 
     The rate is target size over source size. A document is taken floor(rate) times, and once
     more if the hash of its doc_id and the seed falls below the remaining fraction.
     """
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    sized = keep_table(sized, "mixing", "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sources, weights, most).withColumn(
         "rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -92,8 +96,8 @@ def mixture(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOS
 
     Rows with the same doc_id are drawn alike. An empty table gives an empty result.
     """
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    return _with_source(sized, repeats(docs, weights, most)).select(
+    sized = sizes(docs)
+    return _with_source(sized, repeats(sized, weights, most)).select(
         "doc_id", "size", "source_size", "target", (_copies() * F.col("size")).cast("long").alias("taken")
     )
 
@@ -101,5 +105,5 @@ def mixture(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOS
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS) -> DataFrame:
     """The documents of the mix, with all columns of ``docs``; repeated ones stand in it repeatedly."""
     packed = docs.select(F.struct("*").alias("document"), "doc_id", "source")
-    copies = _with_source(packed, repeats(docs, weights, most)).withColumn("copies", _copies()).where("copies > 0")
+    copies = _with_source(packed, repeats(sizes(docs), weights, most)).withColumn("copies", _copies()).where("copies > 0")
     return copies.select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("document.*")
