@@ -10,7 +10,9 @@ when it needs no ids.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,18 +22,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidecast.llm.text import byte_slices, id_and_bytes, map_arrow
+from tidecast.llm.token_count import byte_names
 
 END_ID = 1
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 #: A task forgets the ids of its words when it holds this many.
-MOST_WORDS = 600_000
+MOST_WORDS = 1_200_000
+
+
+_LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
+_OTHER = r"!-&(-@\[-`{-~"
+#: Between a Latin letter and an ASCII sign other than the apostrophe, no token continues.
+_CUT = re.compile(f"(?<=[{_LETTER}])(?=[{_OTHER}])|(?<=[{_OTHER}])(?=[{_LETTER}])")
+_LETTERS = re.compile(f"[{_LETTER}]+")
 
 
 class WordIds(dict):
-    """Token ids of words as little-endian 32-bit integers.
+    """Token ids of words, and of the pieces between their cuts, as little-endian 32-bit integers.
 
-    For vocabularies that drop white space, a text's ids are those of its words in turn.
+    For vocabularies that ignore case and white space and never join letters to other signs: a
+    text's ids are then those of its words in turn, and a word's those of its pieces.
     """
 
     def __init__(self, vocabulary: str):
@@ -40,17 +51,33 @@ class WordIds(dict):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
         self.tokenizer = Tokenizer.from_str(vocabulary)
-
-    def encode(self, texts: list[bytes | None]) -> list[bytes]:
-        words = [(t or b"").split() for t in texts]
-        if len(self) > MOST_WORDS:
+        self.merges, self.names = self.tokenizer.model, dict(enumerate(byte_names()))
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
+        self.pieces: dict[str, bytes] = {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        pieces = [text] if self.special.search(text) else _CUT.split(text)
+        self[word] = ids = b"".join(map(self._piece, pieces))
+        return ids
+
+    def _piece(self, piece: str) -> bytes:
+        letters = _LETTERS.fullmatch(piece)
+        piece = piece.lower() if letters else piece
+        if piece not in self.pieces:
+            if letters:  # nothing to normalise or to split: merge its bytes at once
+                ids = [t.id for t in self.merges.tokenize(piece.encode().decode("latin-1").translate(self.names))]
+            else:
+                ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+            self.pieces[piece] = array("I", ids).tobytes()
+        return self.pieces[piece]
+
+    def encode(self, text: bytes | None) -> bytes:
+        if len(self) + len(self.pieces) > MOST_WORDS:
             self.clear()
-        new = list({w for ws in words for w in ws if w not in self})
-        for start in range(0, len(new), 4096):
-            part = new[start:start + 4096]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
-        return [b"".join(map(self.__getitem__, ws)) for ws in words]
+            self.pieces.clear()
+        return b"".join(map(self.__getitem__, (text or b"").split()))
 
 
 _encoders: dict[str, WordIds] = {}
@@ -81,7 +108,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary_file: str, end_id: int =
             b = 0
             for texts in byte_slices(batch["text"]):
                 a, b = b, b + len(texts)
-                ids = [x + end for x in encoder.encode(texts)]
+                ids = [encoder.encode(t) + end for t in texts]
                 lengths = np.array([len(x) // 4 for x in ids], np.int64)
                 offsets = np.r_[0, np.cumsum(lengths)]
                 tokens = pa.ListArray.from_arrays(
