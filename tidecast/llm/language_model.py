@@ -30,7 +30,7 @@ FILTER_BITS = 12  # for each stored level
 PROBES = 5
 MU = 50_000.0
 #: Bytes of blocks that are broadcast at once.
-BROADCAST_BYTES = 384 << 20
+BROADCAST_BYTES = 192 << 20
 #: Distinct pairs that a task holds before it hands them on.
 HELD_PAIRS = 3_000_000
 MOST_WORDS = 600_000
@@ -160,18 +160,23 @@ def count_pairs(docs: DataFrame) -> DataFrame:
 class Blocks:
     """Word counts and filters of some blocks, as workers read them."""
 
-    def __init__(self, rows: list, tokens: int, distinct: int):
+    def __init__(self, blocks: DataFrame, sizes: list[tuple[int, int, int]], tokens: int, distinct: int):
+        """``sizes``: number, words and filter bytes of each block to load, in order."""
         self.tokens, self.distinct = tokens, distinct
-        rows = sorted(rows, key=lambda r: r["block"])
-        self.words = np.frombuffer(b"".join(r["words"] for r in rows), _U)
-        self.counts = np.frombuffer(b"".join(r["counts"] for r in rows), np.int64)
-        self.bits = np.frombuffer(b"".join(r["bits"] for r in rows), np.uint8)
-        self.size = np.zeros(1 << BLOCK_BITS, np.int64)
+        words, held = (np.r_[0, np.cumsum([s[k] for s in sizes])].astype(np.int64) for k in (1, 2))
+        self.words, self.counts = np.zeros(words[-1], _U), np.zeros(words[-1], np.int64)
+        self.bits = np.zeros(held[-1], np.uint8)
         self.here = np.zeros(1 << BLOCK_BITS, bool)
-        for r in rows:
-            self.size[r["block"]], self.here[r["block"]] = 8 * len(r["bits"]), True
-        self.first = np.r_[0, np.cumsum(self.size)[:-1]]
-        filled = np.bitwise_count(self.bits).sum() / max(1, 8 * len(self.bits))
+        self.size, self.first = np.zeros((2, 1 << BLOCK_BITS), np.int64)
+        place = {s[0]: k for k, s in enumerate(sizes)}
+        chosen = blocks.where(F.col("block").isin(list(place))).select("block", "words", "counts", "bits")
+        for block, *parts in chosen.toLocalIterator():  # one partition at a time
+            k = place[block]
+            self.words[words[k]:words[k + 1]] = np.frombuffer(parts[0], _U)
+            self.counts[words[k]:words[k + 1]] = np.frombuffer(parts[1], np.int64)
+            self.bits[held[k]:held[k + 1]] = np.frombuffer(parts[2], np.uint8)
+            self.here[block], self.size[block], self.first[block] = True, 8 * sizes[k][2], 8 * held[k]
+        filled = np.bitwise_count(self.bits).sum(dtype=np.int64) / max(1, 8 * len(self.bits))
         self.false_hits = float(filled) ** PROBES
 
     def count(self, words: np.ndarray) -> np.ndarray:
@@ -226,15 +231,15 @@ def _score(shared, batches: Iterator[pa.RecordBatch], mu: float) -> Iterator[pa.
             start += n
 
 
-def _sets(blocks: DataFrame, most: int) -> Iterator[list[int]]:
-    """Blocks in sets of at most ``most`` bytes, one block at least."""
-    sizes = blocks.select("block", F.octet_length("words") * 2 + F.octet_length("bits")).orderBy("block").collect()
+def _sets(blocks: DataFrame, most: int) -> Iterator[list[tuple[int, int, int]]]:
+    """Number, words and filter bytes of blocks, in sets of at most ``most`` bytes, one block at least."""
     chosen, held = [], 0
-    for block, size in sizes:
+    for row in blocks.select("block", "distinct", F.octet_length("bits")).orderBy("block").collect():
+        size = 16 * row[1] + row[2]
         if chosen and held + size > most:
             yield chosen
             chosen, held = [], 0
-        chosen.append(block)
+        chosen.append(tuple(row))
         held += size
     yield chosen
 
@@ -251,9 +256,7 @@ def score_texts(docs: DataFrame, blocks: DataFrame, mu: float = MU, broadcast_by
     rows = id_and_bytes(docs).withColumn("mark", F.xxhash64("text"))
     passes = []
     for chosen in _sets(blocks, broadcast_bytes):
-        held = blocks.where(F.col("block").isin(chosen)).select("block", "words", "counts", "bits").collect()
-        shared = spark.sparkContext.broadcast(Blocks(held, *sums))
-        del held
+        shared = spark.sparkContext.broadcast(Blocks(blocks, chosen, *sums))
         passes.append(
             map_arrow(rows, lambda b, shared=shared: _score(shared, b, mu),
                       "doc_id long, mark long, n_tokens long, n_known long, base_score double, score double")
