@@ -32,8 +32,8 @@ SEGMENT = re.compile(r"\s*\S+|\s+")
 
 CHUNK_CHARS = 1 << 20
 #: A task forgets its compiled states or counted segments when it holds this many.
-MOST_STATES = 200_000
-MOST_SEGMENTS = 1_000_000
+MOST_STATES = 350_000
+MOST_SEGMENTS = 700_000
 
 
 def byte_names() -> list[str]:
@@ -47,6 +47,8 @@ def byte_names() -> list[str]:
 class _State(dict):
     """Transitions by character: (next state, change in the number of tokens)."""
 
+    __slots__ = ("machine", "ends")
+
     def __init__(self, machine: Transducer, ends: tuple):
         super().__init__()
         self.machine, self.ends = machine, ends
@@ -71,7 +73,9 @@ class Transducer:
         self.start = self._state((("", "", 0),))
 
     def _state(self, ends: tuple) -> _State:
-        return self.known.setdefault(ends, _State(self, ends))
+        if ends not in self.known:
+            self.known[ends] = _State(self, ends)
+        return self.known[ends]
 
     def merge(self, text: str) -> list[str]:
         """Byte-pair merging as defined: always the first pair of lowest rank."""
@@ -106,7 +110,7 @@ class Transducer:
 
     def count(self, piece: str) -> int:
         """Tokens of ``piece``, written in the vocabulary's characters."""
-        if len(self.known) > MOST_STATES or len(self.stays) > 4 * MOST_STATES:
+        if len(self.known) > MOST_STATES or len(self.stays) > 2 * MOST_STATES:
             self._clear()
         state, total = self.start, 0
         for char in piece:
