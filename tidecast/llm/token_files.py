@@ -28,8 +28,7 @@ END_ID = 1
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 #: A task forgets the ids of its words when it holds this many.
-MOST_WORDS = 1_200_000
-
+MOST_WORDS = 1_500_000
 
 _LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
 _OTHER = r"!-&(-@\[-`{-~"
@@ -38,8 +37,25 @@ _CUT = re.compile(f"(?<=[{_LETTER}])(?=[{_OTHER}])|(?<=[{_OTHER}])(?=[{_LETTER}]
 _LETTERS = re.compile(f"[{_LETTER}]+")
 
 
+class _PieceIds(dict):
+    """Token ids of the pieces between cuts, as little-endian 32-bit integers."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer, self.merges, self.names = tokenizer, tokenizer.model, dict(enumerate(byte_names()))
+
+    def __missing__(self, piece: str) -> bytes:
+        if _LETTERS.fullmatch(piece):  # nothing to normalise or to split: merge its bytes at once
+            text = piece.lower().encode().decode("latin-1").translate(self.names)
+            ids = [t.id for t in self.merges.tokenize(text)]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        self[piece] = packed = array("I", ids).tobytes()
+        return packed
+
+
 class WordIds(dict):
-    """Token ids of words, and of the pieces between their cuts, as little-endian 32-bit integers.
+    """Token ids of words.
 
     For vocabularies that ignore case and white space and never join letters to other signs: a
     text's ids are then those of its words in turn, and a word's those of its pieces.
@@ -50,34 +66,22 @@ class WordIds(dict):
 
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.merges, self.names = self.tokenizer.model, dict(enumerate(byte_names()))
-        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
-        self.pieces: dict[str, bytes] = {}
+        tokenizer = Tokenizer.from_str(vocabulary)
+        special = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(map(re.escape, special)) or b"(?!)", re.IGNORECASE)
+        self.pieces = _PieceIds(tokenizer)
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        pieces = [text] if self.special.search(text) else _CUT.split(text)
-        self[word] = ids = b"".join(map(self._piece, pieces))
+        self[word] = ids = b"".join(map(self.pieces.__getitem__, _CUT.split(word.decode())))
         return ids
 
-    def _piece(self, piece: str) -> bytes:
-        letters = _LETTERS.fullmatch(piece)
-        piece = piece.lower() if letters else piece
-        if piece not in self.pieces:
-            if letters:  # nothing to normalise or to split: merge its bytes at once
-                ids = [t.id for t in self.merges.tokenize(piece.encode().decode("latin-1").translate(self.names))]
-            else:
-                ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-            self.pieces[piece] = array("I", ids).tobytes()
-        return self.pieces[piece]
-
     def encode(self, text: bytes | None) -> bytes:
         if len(self) + len(self.pieces) > MOST_WORDS:
             self.clear()
             self.pieces.clear()
-        return b"".join(map(self.__getitem__, (text or b"").split()))
+        if self.special.search(text or b""):
+            return array("I", self.pieces.tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
+        return b"".join(map(self.__getitem__, (text or b"").lower().split()))
 
 
 _encoders: dict[str, WordIds] = {}
