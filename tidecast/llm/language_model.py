@@ -33,7 +33,7 @@ MU = 50_000.0
 BROADCAST_BYTES = 192 << 20
 #: Distinct pairs that a task holds before it hands them on.
 HELD_PAIRS = 3_000_000
-MOST_WORDS = 600_000
+MOST_WORDS = 300_000
 
 _U = np.uint64
 END = xxhash.xxh64_intdigest(b"")
