@@ -137,7 +137,8 @@ def _surroundings(texts: DataFrame, wanted: KeyFilter) -> DataFrame:
 
 def _passages(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each distance between a passage's start and its anchor: the rows that have such a
-    passage, and its hash together with the anchor's."""
+    passage, and its hash together with the anchor's and the distance, so that a passage which
+    holds its anchor twice is not taken for two."""
     size = np.array([len(x.as_buffer()) for x in batch["bytes"]])
     data = np.zeros((len(size), LENGTH + REACH), np.uint8)
     data[np.arange(LENGTH + REACH) < size[:, None]] = np.frombuffer(b"".join(x.as_py() for x in batch["bytes"]), np.uint8)
@@ -146,7 +147,7 @@ def _passages(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarr
         start = before - back
         rows = np.flatnonzero((start >= 0) & (start + LENGTH <= size))
         start = start[rows]
-        yield back, rows, mixed(_hash(sums[rows, start], sums[rows, start + LENGTH], start) + anchor[rows])
+        yield back, rows, mixed(_hash(sums[rows, start], sums[rows, start + LENGTH], start) + anchor[rows] + _U(back))
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
