@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tidecast.operators import arima
+from tidecast.operators import arima, stationarity
 
 
 def test_recovers_ar_and_ma_coefficients():
@@ -33,11 +33,22 @@ def test_closed_forms():
     assert arima.forecast(s, fit, 12) == pytest.approx(s[-12:])
 
 
-def test_rejects_third_difference_and_short_series():
-    assert arima.fit(np.arange(50.0), (0, 3, 0, 0, 0, 0))["status"] == "rejected_d"
+def test_fits_third_difference_and_refuses_short_series():
+    assert arima.fit(np.arange(50.0), (0, 3, 0, 0, 0, 0))["status"] == "ok"
     assert arima.fit(np.arange(3.0), (2, 0, 2, 0, 0, 0))["status"] == "too_short"
 
 
+def test_series_without_noise_get_exact_forecasts():
+    line = arima.fit(np.arange(40.0), (0, 1, 0, 0, 0, 0))
+    assert line["status"] == "ok"
+    assert arima.forecast(np.arange(40.0), line, 3) == pytest.approx([40, 41, 42])
+
+
+def test_noise_free_series_have_nothing_to_test():
+    for y in (np.full(60, 3.0), np.arange(60.0)):
+        assert stationarity.adf(y)["stationary"] is False
+
+
 def test_fit_orders_per_series_and_candidate(spark):
     rng = np.random.default_rng(5)
     rows = []
@@ -50,6 +61,6 @@ def test_fit_orders_per_series_and_candidate(spark):
     df = spark.createDataFrame(pd.DataFrame(rows, columns=["sid", "t", "y", "role"]))
     out = arima.fit_orders(df, ["sid"], [(1, 0, 0, 0, 0, 0), (0, 3, 0, 0, 0, 0)]).toPandas()
     assert len(out) == 4
-    assert set(out.status) == {"ok", "rejected_d"}
+    assert set(out.status) == {"ok"}
     ok = out[out.status == "ok"]
     assert (ok.n_test == 20).all() and ok.forecast.map(len).eq(20).all()

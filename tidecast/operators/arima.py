@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from tidecast.config import fit_partitions, ship_package
 
 ORDER_COLS = ("p", "d", "q", "sp", "sd", "sq")
-MAX_DIFF = 2
 MAX_ITER = 50
 
 
@@ -98,8 +97,6 @@ def residuals(w: np.ndarray, thetas: np.ndarray, order: tuple, m: int, const: bo
 def fit(y: np.ndarray, order: tuple, m: int = 12, const: bool = True) -> dict:
     """Fit one order to ``y``; returns params, sse, aic, n_obs, status and residual state."""
     p, d, q, sp, sd, sq = order
-    if d > MAX_DIFF:
-        return {"status": "rejected_d"}
     w = difference(y, d, sd, m)
     npar = int(const) + p + q + sp + sq
     r = p + m * sp
@@ -120,7 +117,10 @@ def fit(y: np.ndarray, order: tuple, m: int = 12, const: bool = True) -> dict:
     lam = 1e-3
     e = residuals(w, theta[None, :], order, m, const)[0]
     sse = float(e @ e)
+    scale = float(w @ w) + 1e-300
+    settled = True
     if npar and not (q + sq == 0 and sp == 0):
+        settled = False
         for _ in range(MAX_ITER):
             h = 1e-6 * np.maximum(1.0, np.abs(theta))
             pert = np.vstack([theta] + [theta + np.eye(npar)[i] * h[i] for i in range(npar)])
@@ -143,12 +143,16 @@ def fit(y: np.ndarray, order: tuple, m: int = 12, const: bool = True) -> dict:
                     improved = True
                     break
                 lam *= 10
-            if not improved or rel < 1e-10:
+            if not improved or rel < 1e-10 or sse <= 1e-20 * scale:
+                settled = True
                 break
     n = len(e)
-    if not np.isfinite(sse) or n == 0 or sse <= 0:
+    if not np.isfinite(sse) or n == 0:
         return {"status": "failed"}
-    sigma2 = sse / n
+    if not settled:
+        return {"status": "not_converged"}
+    # A series that the model explains exactly still gets a finite AIC.
+    sigma2 = max(sse, 1e-20 * scale, 1e-200) / n
     llf = -n / 2.0 * (math.log(2 * math.pi * sigma2) + 1.0)
     aic = -2 * llf + 2 * (npar + 1)
     return {"status": "ok", "theta": theta, "sse": sse, "aic": aic, "n_obs": n, "resid": e,

@@ -179,7 +179,7 @@ def score_grid(series: DataFrame, keys: Sequence[str], model: str, candidates: n
         if len(test) == 0 or not usable(model, train):
             return pd.DataFrame(columns=names)
         pred = forecast(model, fit(model, train, candidates), len(test))
-        err = np.nanmean(np.abs(pred - test[None, :]), axis=1)
+        err = np.mean(np.abs(pred - test[None, :]), axis=1)
         out = pd.DataFrame(candidates, columns=list(spec.params))
         for k in keys:
             out.insert(keys.index(k), k, pdf[k].iloc[0])

@@ -59,6 +59,9 @@ def adf(y: np.ndarray) -> dict | None:
         target, x = _design(y, k, kmax + 1)
         beta, *_ = np.linalg.lstsq(x, target, rcond=None)
         ssr = float(np.sum((target - x @ beta) ** 2))
+        if ssr <= 1e-20 * float(y @ y) or np.linalg.matrix_rank(x) < x.shape[1]:
+            # constant, a straight line or otherwise free of noise: there is nothing to test
+            return {"n_obs": len(target), "used_lag": k, "tau": None, "p_value": None, "stationary": False}
         nobs = len(target)
         llf = -nobs / 2.0 * (math.log(2 * math.pi) + math.log(ssr / nobs) + 1.0)
         aic = -2.0 * llf + 2.0 * x.shape[1]

@@ -237,7 +237,8 @@ def ar1_difference_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.when(F.col("pos") == TRAIN_MONTHS, F.col("y"))).over(whole).alias("_y0"),
     )
     n, sx, sy, sxx, sxy = (F.col(c) for c in ("_n", "_sx", "_sy", "_sxx", "_sxy"))
-    phi = (n * sxy - sx * sy) / (n * sxx - sx * sx)
+    spread = n * sxx - sx * sx  # zero when every difference is the same: then they simply go on
+    phi = F.when(spread > 0, F.try_divide(n * sxy - sx * sy, spread)).otherwise(0.0)
     c = (sy - phi * sx) / n
     h = (F.col("pos") - TRAIN_MONTHS).cast("double")
     geo = F.when(F.abs(F.lit(1.0) - F.col("_phi")) < 1e-12, h).otherwise(
@@ -304,8 +305,7 @@ def sarima_forecast(spark: SparkSession, data_dir: str, order=SARIMA_ORDER) -> D
 def arima_search_aic(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 64 orders p, d, q in 0..3 per route; failed fits skipped; lowest AIC wins.
 
-    Orders with d = 3 are rejected, as differencing more than twice is not
-    supported. AIC values of different d are compared as they are.
+    AIC values of different d are compared as they are.
     """
     from tidecast.operators import arima
 
