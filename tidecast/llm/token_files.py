@@ -28,7 +28,7 @@ END_ID = 1
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 #: A task forgets the ids of its words when it holds this many.
-MOST_WORDS = 1_500_000
+MOST_WORDS = 700_000
 
 _LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
 _OTHER = r"!-&(-@\[-`{-~"
