@@ -149,13 +149,11 @@ def fit(y: np.ndarray, order: tuple, m: int = 12, const: bool = True) -> dict:
     n = len(e)
     if not np.isfinite(sse) or n == 0:
         return {"status": "failed"}
-    if not settled:
-        return {"status": "not_converged"}
     # A series that the model explains exactly still gets a finite AIC.
     sigma2 = max(sse, 1e-20 * scale, 1e-200) / n
     llf = -n / 2.0 * (math.log(2 * math.pi * sigma2) + 1.0)
     aic = -2 * llf + 2 * (npar + 1)
-    return {"status": "ok", "theta": theta, "sse": sse, "aic": aic, "n_obs": n, "resid": e,
+    return {"status": "ok" if settled else "not_converged", "theta": theta, "sse": sse, "aic": aic, "n_obs": n, "resid": e,
             "order": order, "m": m, "const": const}
 
 
@@ -223,7 +221,7 @@ def fit_orders(series: DataFrame, keys: Sequence[str], orders, m: int = 12,
             res = {"status": "failed"}
         row.update(status=res["status"], aic=None, sse=None, n_obs=None, mae=None,
                    n_test=len(test), forecast=None)
-        if res["status"] == "ok":
+        if "theta" in res:
             fc = forecast(train, res, len(test) + horizon)
             if np.all(np.isfinite(fc)):
                 row.update(aic=res["aic"], sse=res["sse"], n_obs=res["n_obs"], forecast=fc.tolist(),

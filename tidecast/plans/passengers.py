@@ -289,7 +289,7 @@ def arima_forecast(spark: SparkSession, data_dir: str, order=ARIMA_ORDER) -> Dat
     from tidecast.operators import arima
 
     hold = holdout_series(spark, data_dir)
-    fits = arima.fit_orders(hold, KEY, [order], const=True).where(F.col("status") == "ok")
+    fits = arima.fit_orders(hold, KEY, [order], const=True).where(F.col("status").isin("ok", "not_converged"))
     return holdout_forecast_rows(hold, fits).withColumnRenamed("actual", "total_passengers")
 
 
@@ -298,7 +298,7 @@ def sarima_forecast(spark: SparkSession, data_dir: str, order=SARIMA_ORDER) -> D
     from tidecast.operators import arima
 
     hold = holdout_series(spark, data_dir)
-    fits = arima.fit_orders(hold, KEY, [order], const=False).where(F.col("status") == "ok")
+    fits = arima.fit_orders(hold, KEY, [order], const=False).where(F.col("status").isin("ok", "not_converged"))
     return holdout_forecast_rows(hold, fits).withColumnRenamed("actual", "total_passengers")
 
 
@@ -354,7 +354,7 @@ def refit_winners(spark: SparkSession, series: DataFrame, winners: DataFrame, ke
     keys = list(keys)
     full = series.withColumn("role", F.lit("train"))
     fits = arima.fit_orders(full, keys, winners.select(*keys, "cand_id", *ORDERS), const=False,
-                            horizon=horizon).where(F.col("status") == "ok")
+                            horizon=horizon).where(F.col("status").isin("ok", "not_converged"))
     last = series.groupBy(*keys).agg(F.max("t").alias("_end"))
     steps = fits.join(last, keys).select(
         *keys, *ORDERS, "_end", F.posexplode("forecast").alias("_i", "yhat")
