@@ -38,42 +38,42 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/tidecast/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local paths can be listed with ``os``."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists, through Hadoop's file system for any scheme."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _hadoop_path(spark: SparkSession, path: str):
+    """The file system that Spark itself uses for ``path``, and the path in its terms."""
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(sc._jsc.hadoopConfiguration()), hpath
 
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
-    if is_local_path(path):
-        p = local_path(path)
-        return sorted(os.listdir(p)) if os.path.isdir(p) else []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _hadoop_path(spark, path)
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file; it appears under its name only when it is complete."""
+    fs, hpath = _hadoop_path(spark, path)
+    part = hpath.suffix(".part")
+    out = fs.create(part, True)
+    out.write(bytearray(content))
+    out.close()
+    if not fs.rename(part, hpath):
+        raise OSError(f"could not write {path}")
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """Text of a small file."""
+    fs, hpath = _hadoop_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def keep_table(df, job: str, name: str):
     """Write ``df`` as Parquet under a new run folder and return it read back.
 
@@ -111,17 +111,7 @@ def ship_package(spark: SparkSession) -> None:
             if f.is_file() and "__pycache__" not in f.parts:
                 zf.write(f, f.relative_to(pkg.parent).as_posix())
     target = f"{run_dir(spark, 'pyfiles')}/{pkg.name}.zip"
-    if is_local_path(target):
-        os.makedirs(os.path.dirname(local_path(target)), exist_ok=True)
-        with open(local_path(target), "wb") as fh:
-            fh.write(buf.getvalue())
-    else:
-        jvm = sc._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(target)
-        fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
-        out = fs.create(hpath)
-        out.write(bytearray(buf.getvalue()))
-        out.close()
+    write_file(spark, target, buf.getvalue())
     sc.addPyFile(target)
     spark.conf.set(_SHIPPED_KEY, app)
 

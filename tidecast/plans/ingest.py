@@ -90,10 +90,7 @@ def upsert(table: VersionedTable, rows: DataFrame, batch_id: str) -> bool:
     if table.applied(batch_id):
         return False
     incoming = key_state(rows).persist()
-    months = sorted(
-        r[0].isoformat() for r in incoming.select(F.trunc("date", "month")).distinct().collect()
-        if r[0] is not None
-    )
+    months = table.partitions_of(incoming)
     old = table.read(months)
     merged = incoming if old is None else merge_states(old.select(*incoming.columns), incoming)
     table.commit(merged, months, batch_id)

@@ -20,35 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidecast.config import is_local_path, list_dir, local_path, path_exists
+from tidecast.config import list_dir, read_file, write_file
 
 MANIFESTS = "_versions"
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    if is_local_path(path):
-        import os
-
-        p = local_path(path)
-        os.makedirs(os.path.dirname(p), exist_ok=True)
-        tmp = p + ".tmp"
-        with open(tmp, "w") as fh:
-            fh.write(text)
-        os.replace(tmp, p)
-        return
-    sc = spark.sparkContext
-    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
-    out = fs.create(hpath, False)
-    out.write(bytearray(text.encode()))
-    out.close()
-
-
-def _read_text(spark: SparkSession, path: str) -> str:
-    if is_local_path(path):
-        with open(local_path(path)) as fh:
-            return fh.read()
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+#: Folder that Spark writes for a partition value that is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class VersionedTable:
@@ -60,61 +38,73 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.col = partition_col
         self.derive = derive
+        self._read: dict[str, dict] = {}
 
     def manifests(self) -> list[dict]:
-        names = [n for n in list_dir(self.spark, f"{self.path}/{MANIFESTS}") if n.endswith(".json")]
-        return [json.loads(_read_text(self.spark, f"{self.path}/{MANIFESTS}/{n}")) for n in sorted(names)]
+        """All commits in order; each manifest is read once, as it never changes."""
+        folder = f"{self.path}/{MANIFESTS}"
+        names = [n for n in list_dir(self.spark, folder) if n.endswith(".json")]
+        for n in names:
+            if n not in self._read:
+                self._read[n] = json.loads(read_file(self.spark, f"{folder}/{n}"))
+        return [self._read[n] for n in names]
 
     def applied(self, batch_id: str) -> bool:
-        return any(m.get("batch_id") == batch_id for m in self.manifests())
+        return self.touched(batch_id) is not None
 
-    def _live(self) -> tuple[dict[str, int], StructType | None]:
-        live: dict[str, int] = {}
-        schema = None
-        for m in self.manifests():
-            if m["full"]:
-                live = {}
-            for p in m["partitions"]:
-                live[p] = m["version"]
-            schema = StructType.fromJson(json.loads(m["schema"]))
-        return live, schema
+    def touched(self, batch_id: str) -> list[str] | None:
+        """Partitions that a batch replaced; None when it was not applied."""
+        return next((m["partitions"] for m in self.manifests() if m["batch_id"] == batch_id), None)
+
+    def partitions_of(self, df: DataFrame) -> list[str]:
+        """Names of the partitions that the rows of ``df`` belong to."""
+        name = F.coalesce(self.derive().cast("string"), F.lit(NULL_PARTITION))
+        return sorted(r[0] for r in df.select(name).distinct().collect())
 
     def read(self, partitions: list[str] | None = None) -> DataFrame | None:
-        """Current rows (of the given partitions only, when named); None before any commit."""
-        live, schema = self._live()
-        if schema is None:
+        """Current rows (of the given partitions only, when named); None before any commit.
+
+        A committed partition whose folder is gone is an error, raised by Spark's reader.
+        """
+        live: dict[str, int] = {}
+        done = self.manifests()
+        if not done:
             return None
-        wanted = live if partitions is None else {p: live[p] for p in partitions if p in live}
-        paths = [f"{self.path}/v={v:06d}/{self.col}={p}" for p, v in sorted(wanted.items())]
-        paths = [p for p in paths if path_exists(self.spark, p)]
-        if not paths:
+        for m in done:
+            replaced = list(live) if m["full"] else m["partitions"]
+            live = {p: v for p, v in live.items() if p not in set(replaced)}
+            live |= dict.fromkeys(m["written"], m["version"])
+        schema = StructType.fromJson(json.loads(done[-1]["schema"]))
+        wanted = sorted(p for p in live if partitions is None or p in set(partitions))
+        if not wanted:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(
+            *[f"{self.path}/v={live[p]:06d}/{self.col}={p}" for p in wanted]
+        )
 
     def commit(self, df: DataFrame, partitions: list[str] | None = None,
                batch_id: str | None = None) -> int:
-        """Write ``df`` as the new content of ``partitions`` (all of them when None)."""
-        done = self.manifests()
-        taken = [m["version"] for m in done] + [
-            int(n[2:]) for n in list_dir(self.spark, self.path) if n.startswith("v=")
-        ]
-        version = max(taken, default=0) + 1
-        part = self.derive().cast("string")
-        staged = df.withColumn(self.col, part)
-        full = partitions is None
-        if partitions is None:
-            partitions = sorted(
-                r[0] for r in staged.select(self.col).distinct().collect() if r[0] is not None
-            )
-        staged.write.partitionBy(self.col).parquet(f"{self.path}/v={version:06d}")
+        """Write ``df`` as the new content of ``partitions`` (all of them when None).
+
+        Rows are gathered by partition before the write, in tasks of even size, so that the number
+        of files follows the size of a partition.
+        """
+        folders = [n for n in list_dir(self.spark, self.path) if n.startswith("v=")]
+        version = max((int(n[2:]) for n in folders), default=0) + 1
+        folder = f"{self.path}/v={version:06d}"
+        staged = df.withColumn(self.col, self.derive().cast("string")).hint("rebalance", F.col(self.col))
+        staged.write.partitionBy(self.col).parquet(folder)
+        prefix = f"{self.col}="
+        written = [n[len(prefix):] for n in list_dir(self.spark, folder) if n.startswith(prefix)]
         manifest = {
             "version": version,
             "batch_id": batch_id,
-            "full": full,
-            "partitions": list(partitions),
+            "full": partitions is None,
+            "partitions": written if partitions is None else list(partitions),
+            "written": written,
             "schema": df.schema.json(),
         }
-        _write_text(self.spark, f"{self.path}/{MANIFESTS}/{version:06d}.json", json.dumps(manifest))
+        write_file(self.spark, f"{self.path}/{MANIFESTS}/{version:06d}.json", json.dumps(manifest).encode())
         return version
 
 

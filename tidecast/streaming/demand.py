@@ -1,17 +1,13 @@
 """Streaming ingest of demand deliveries into the clean table.
 
-Deliveries are read as an append-only file stream. A stateful aggregate keeps,
-per (store, item, date), the current version (latest ``recorded_at``, ties to
-the higher sales, null lowest) and the number of rows delivered; no watermark
-is set, because a row may arrive any time after its date and none may be
-dropped. In update mode each micro-batch emits the complete state of the keys
-it changed, so merging them is a plain replace: ``foreachBatch`` rewrites only
-the months those keys fall in, and records the batch id, so a batch replayed
-after a failure changes nothing. State and progress live in the checkpoint
-folder, and a stopped query resumes from it.
-
-A second table of daily totals per store is refreshed in the same batch for
-the months it touched, from the clean table itself.
+Deliveries are read as an append-only file stream. Each micro-batch is merged into the clean
+table, which keeps per (store, item, date) the current version and the number of rows delivered:
+a row may arrive any time after its date, and the table itself remembers what came before, so the
+stream holds no state. Only the months a batch touches are rewritten.
+
+A second table of daily totals per store is refreshed from the clean table for the same months.
+Each table records the batches it has applied. A batch replayed after a failure therefore changes
+only the table that had not yet taken it.
 """
 
 from __future__ import annotations
@@ -23,8 +19,6 @@ from tidecast.plans import ingest
 from tidecast.sources.tables import SCHEMAS
 from tidecast.sources.versioned import VersionedTable, month_of
 
-KEY = ("store", "item", "date")
-
 
 def store_daily(valid: DataFrame) -> DataFrame:
     """Daily sales total and series count per store over valid current rows."""
@@ -51,6 +45,15 @@ def open_tables(spark: SparkSession, out: str) -> tuple[VersionedTable, Versione
     )
 
 
+def apply_batch(batch: DataFrame, batch_id: str, clean: VersionedTable, daily: VersionedTable) -> None:
+    """Merge delivered rows into both tables; each table takes a batch once."""
+    ingest.upsert(clean, batch, batch_id)
+    if not daily.applied(batch_id):
+        months = clean.touched(batch_id)
+        valid = clean.read(months).where(F.col("reason").isNull())
+        daily.commit(store_daily(valid), months, batch_id)
+
+
 def start_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str,
                  max_files_per_trigger: int = 1):
     """Start (or resume) the ingest stream; processes what has landed, then stops."""
@@ -59,36 +62,12 @@ def start_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str,
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(landing)
     )
-    state = rows.groupBy(*KEY).agg(
-        F.max(F.struct("recorded_at", "sales")).alias("_v"), F.count(F.lit(1)).alias("n_versions")
-    )
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        clean, daily = open_tables(batch.sparkSession, out)
-        batch_id = f"epoch_{epoch_id}"
-        if clean.applied(batch_id):
-            return
-        changed = ingest._finish(batch).persist()
-        months = sorted(
-            r[0].isoformat() for r in changed.select(F.trunc("date", "month")).distinct().collect()
-            if r[0] is not None
-        )
-        if not months:
-            changed.unpersist()
-            return
-        old = clean.read(months)
-        if old is None:
-            merged = changed
-        else:
-            kept = old.select(*changed.columns).join(changed.select(*KEY), list(KEY), "left_anti")
-            merged = kept.unionByName(changed)
-        clean.commit(merged, months, batch_id)
-        valid = clean.read(months).where(F.col("reason").isNull())
-        daily.commit(store_daily(valid), months, batch_id)
-        changed.unpersist()
+        apply_batch(batch, f"epoch_{epoch_id}", *open_tables(batch.sparkSession, out))
 
     return (
-        state.writeStream.outputMode("update")
+        rows.writeStream
         .foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
