@@ -49,6 +49,34 @@ def test_noise_free_series_have_nothing_to_test():
         assert stationarity.adf(y)["stationary"] is False
 
 
+def plain_residuals(w, c, alpha, beta):
+    e = [0.0] * len(w)
+    for t in range(len(alpha), len(w)):
+        e[t] = w[t] - c - sum(a * w[t - 1 - i] for i, a in enumerate(alpha))
+        e[t] -= sum(b * e[t - 1 - i] for i, b in enumerate(beta) if t - 1 - i >= 0)
+    return e[len(alpha):]
+
+
+@pytest.mark.parametrize("order", [(2, 0, 0, 0, 0, 0), (0, 0, 2, 0, 0, 0), (1, 0, 1, 1, 0, 1), (0, 0, 0, 0, 0, 0)])
+def test_residuals_match_the_plain_recursion(order):
+    w = np.random.default_rng(8).normal(size=60)
+    thetas = np.random.default_rng(9).uniform(-0.4, 0.4, size=(3, 1 + order[0] + order[2] + order[3] + order[5]))
+    for theta, got in zip(thetas, arima.residuals(w, thetas, order, 12, True)):
+        assert got == pytest.approx(plain_residuals(w, *arima.polynomials(theta, order, 12, True)))
+
+
+def test_aic_prefers_the_planted_order_to_a_seasonal_one():
+    rng = np.random.default_rng(3)
+    y = np.zeros(120)
+    for t in range(1, 120):
+        y[t] = 0.7 * y[t - 1] + rng.normal()
+    orders = [o for o in arima.order_grid(*[range(2)] * 6)]
+    start = max(arima.first_residual(o, 12) for o in orders)
+    fits = [arima.fit(y, o, const=False, scored_from=start) for o in orders]
+    best = min((f for f in fits if f["status"] == "ok"), key=lambda f: f["aic"])
+    assert best["order"][3:] == (0, 0, 0)
+
+
 def test_fit_orders_per_series_and_candidate(spark):
     rng = np.random.default_rng(5)
     rows = []

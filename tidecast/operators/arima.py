@@ -5,7 +5,8 @@ Parameters are estimated by conditional least squares: residuals are run
 forward with pre-sample values set to zero, and their sum of squares is
 minimised by Levenberg-Marquardt (by one linear solve when there are no moving
 average terms). AIC is ``-2 loglik + 2k`` with the Gaussian likelihood of the
-conditional residuals and the variance counted in ``k``. Forecasts run the same
+conditional residuals and the variance counted in ``k``; all orders tried on a series are scored on
+the same months, those that the longest order leaves. Forecasts run the same
 equation forward on the original scale with future shocks set to zero.
 
 Spark pairs every series with every candidate order (a broadcast grid of
@@ -81,21 +82,31 @@ def residuals(w: np.ndarray, thetas: np.ndarray, order: tuple, m: int, const: bo
     c = np.array([pp[0] for pp in polys])
     alpha = np.array([pp[1] for pp in polys]).reshape(k, r)
     beta = np.array([pp[2] for pp in polys]).reshape(k, s)
-    e = np.zeros((k, n))
-    for t in range(r, n):
-        val = w[t] - c
-        if r:
-            val = val - alpha @ w[t - r:t][::-1]
-        if s:
-            lo = max(0, t - s)
-            past = e[:, lo:t][:, ::-1]
-            val = val - np.einsum("ks,ks->k", beta[:, : past.shape[1]], past)
-        e[:, t] = val
+    e = np.zeros((k, s + n))  # s zeros stand for the shocks before the sample
+    e[:, s + r:] = w[r:] - c[:, None]
+    for i in np.flatnonzero(alpha.any(axis=0)):
+        e[:, s + r:] -= alpha[:, i:i + 1] * w[r - 1 - i:n - 1 - i]
+    lags = np.flatnonzero(beta.any(axis=0))
+    if len(lags):
+        weights = beta[:, lags]
+        for t in range(s + r, s + n):
+            e[:, t] -= (weights * e[:, t - 1 - lags]).sum(axis=1)
+    e = e[:, s:]
     return e[:, r:]
 
 
-def fit(y: np.ndarray, order: tuple, m: int = 12, const: bool = True) -> dict:
-    """Fit one order to ``y``; returns params, sse, aic, n_obs, status and residual state."""
+def first_residual(order: tuple, m: int) -> int:
+    """Number of leading values that an order uses up before its first residual."""
+    p, d, _, sp, sd, _ = order
+    return p + d + m * (sp + sd)
+
+
+def fit(y: np.ndarray, order: tuple, m: int = 12, const: bool = True, scored_from: int = 0) -> dict:
+    """Fit one order to ``y``; returns params, sse, aic, n_obs, status and residual state.
+
+    AIC counts the residuals from position ``scored_from`` of ``y`` on. Orders can be compared by it
+    only if that position is the same for all and none starts later.
+    """
     p, d, q, sp, sd, sq = order
     w = difference(y, d, sd, m)
     npar = int(const) + p + q + sp + sq
@@ -146,11 +157,14 @@ def fit(y: np.ndarray, order: tuple, m: int = 12, const: bool = True) -> dict:
             if not improved or rel < 1e-10 or sse <= 1e-20 * scale:
                 settled = True
                 break
-    n = len(e)
-    if not np.isfinite(sse) or n == 0:
+    if not np.isfinite(sse):
         return {"status": "failed"}
+    scored = e[max(0, scored_from - first_residual(order, m)):]
+    n = len(scored)
+    if n < npar + 2:
+        return {"status": "too_short"}
     # A series that the model explains exactly still gets a finite AIC.
-    sigma2 = max(sse, 1e-20 * scale, 1e-200) / n
+    sigma2 = max(float(scored @ scored), 1e-20 * scale, 1e-200) / n
     llf = -n / 2.0 * (math.log(2 * math.pi * sigma2) + 1.0)
     aic = -2 * llf + 2 * (npar + 1)
     return {"status": "ok" if settled else "not_converged", "theta": theta, "sse": sse, "aic": aic, "n_obs": n, "resid": e,
@@ -208,6 +222,8 @@ def fit_orders(series: DataFrame, keys: Sequence[str], orders, m: int = 12,
     names = [n for n, _ in [*key_types, *cols]]
     schema = ", ".join(f"`{n}` {t}" for n, t in [*key_types, *cols])
 
+    scored_from = 0 if isinstance(orders, DataFrame) else max(first_residual(o, m) for o in orders)
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("t")
         order = tuple(int(pdf[c].iloc[0]) for c in ORDER_COLS)
@@ -216,7 +232,7 @@ def fit_orders(series: DataFrame, keys: Sequence[str], orders, m: int = 12,
         row = {k: pdf[k].iloc[0] for k in keys}
         row.update(cand_id=int(pdf["cand_id"].iloc[0]), **dict(zip(ORDER_COLS, order)))
         try:
-            res = fit(train, order, m, const)
+            res = fit(train, order, m, const, scored_from)
         except (np.linalg.LinAlgError, ValueError, FloatingPointError):
             res = {"status": "failed"}
         row.update(status=res["status"], aic=None, sse=None, n_obs=None, mae=None,

@@ -21,6 +21,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 from tidecast.functions import metrics
 from tidecast.functions.calendar import date_features
 from tidecast.functions.noise import gaussian
+from tidecast.operators.quantiles import exact_quantiles
 from tidecast.operators.regular import fill_gaps
 from tidecast.operators.versions import latest_versions
 from tidecast.operators.windows import spine_features
@@ -207,9 +208,12 @@ def demand_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct stores, items and store-item series among current rows."""
-    cur = load_current(spark, data_dir)
-    return cur.agg(
+    """Distinct stores, items and store-item series.
+
+    Every delivered key has a current row, so versions need not be resolved first.
+    """
+    series = read_table(spark, data_dir, "demand_history").select("store", "item").distinct()
+    return series.agg(
         F.count_distinct("store").alias("n_stores"),
         F.count_distinct("item").alias("n_items"),
         F.count_distinct("store", "item").alias("n_series"),
@@ -300,14 +304,19 @@ def series_spacing_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys delivered more than once, with plain repeats told from restatements."""
     hist = read_table(spark, data_dir, "demand_history")
-    s = F.col("sales")
-    out = hist.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.struct("sales", "recorded_at")).alias("n_distinct_rows"),
-        F.count_distinct(s).alias("n_sales_values"),
-        F.count(s).alias("_n_present"),
-        F.min("recorded_at").alias("first_recorded_at"),
-        F.max("recorded_at").alias("last_recorded_at"),
+    # equal rows are counted first, then equal sales, then the key: each step counts what the last one told apart
+    same = hist.groupBy(*KEY, "sales", "recorded_at").agg(F.count(F.lit(1)).alias("n_rows"))
+    times = [F.min("recorded_at").alias("first_recorded_at"), F.max("recorded_at").alias("last_recorded_at")]
+    values = same.groupBy(*KEY, "sales").agg(
+        F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows"), *times
+    )
+    out = values.groupBy(*KEY).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_distinct_rows").alias("n_distinct_rows"),
+        F.count("sales").alias("n_sales_values"),
+        F.coalesce(F.sum(F.when(F.col("sales").isNotNull(), F.col("n_rows"))), F.lit(0)).alias("_n_present"),
+        F.min("first_recorded_at").alias("first_recorded_at"),
+        F.max("last_recorded_at").alias("last_recorded_at"),
     )
     conflict = (F.col("n_sales_values") > 1) | (
         (F.col("_n_present") > 0) & (F.col("_n_present") < F.col("n_rows"))
@@ -332,12 +341,14 @@ def late_arrival_report(spark: SparkSession, data_dir: str, late_days: float = 2
     day_end_us = (F.unix_date(F.col("date")).cast("long") + 1) * F.lit(86_400_000_000)
     delay = (F.unix_micros("recorded_at") - day_end_us).cast("double") / F.lit(86_400_000_000.0)
     rows = hist.select("store", F.trunc("date", "month").alias("month"), delay.alias("d"))
-    return rows.groupBy("store", "month").agg(
+    counts = rows.groupBy("store", "month").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("d") > late_days).alias("n_late"),
         F.max("d").alias("max_delay_days"),
-        F.percentile("d", 0.99).alias("p99_delay_days"),
     )
+    high = exact_quantiles(rows, ("store", "month"), "d", [0.99]).alias("high")
+    same = F.col("high.store").eqNullSafe(counts["store"]) & F.col("high.month").eqNullSafe(counts["month"])
+    return counts.join(high, same).select(*[counts[c] for c in counts.columns], F.col("q")[0].alias("p99_delay_days"))
 
 
 # ------------------------------------------------------ seasonal naive scoring

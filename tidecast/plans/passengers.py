@@ -305,7 +305,7 @@ def sarima_forecast(spark: SparkSession, data_dir: str, order=SARIMA_ORDER) -> D
 def arima_search_aic(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 64 orders p, d, q in 0..3 per route; failed fits skipped; lowest AIC wins.
 
-    AIC values of different d are compared as they are.
+    All orders are scored on the same months, so that differenced models compare with the others.
     """
     from tidecast.operators import arima
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType
 
+from tidecast.operators.quantiles import exact_quantiles
 from tidecast.sources.tables import PROFILED_TABLES, read_table
 
 QUANTILES = (0.0, 0.05, 0.5, 0.95, 0.99, 1.0)
@@ -117,13 +118,9 @@ def _numeric_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quantiles (linear interpolation) of every numeric input column.
 
-    Spark's exact ``percentile`` keeps a count per distinct value for each
-    column; ``approx_column_quantiles`` is the bounded-memory variant.
+    ``approx_column_quantiles`` needs a single pass.
     """
-    cells = _numeric_cells(spark, data_dir)
-    out = cells.groupBy("table_name", "column_name").agg(
-        F.count("v").alias("n"), F.percentile("v", list(QUANTILES)).alias("q")
-    )
+    out = exact_quantiles(_numeric_cells(spark, data_dir), ("table_name", "column_name"), "v", QUANTILES)
     return out.select(
         "table_name", "column_name", "n", *[F.col("q")[i].alias(nm) for i, nm in enumerate(QUANTILE_NAMES)]
     )
