@@ -133,10 +133,31 @@ def test_repeated_lines_keep_the_first_copy(spark):
     data = [(1, "a\nb\nc"), (2, "x\na\nb\nc\ny"), (3, "a\nz"), (4, None), (5, "L" * 70), (6, "q\n" + "L" * 70)]
     got = {r[0]: tuple(r)[1:] for r in repeated_lines.without_repeated_lines(spark.createDataFrame(data, "doc_id long, text string")).collect()}
     assert got == {
-        1: ("a\nb\nc", 3, 0, 0), 2: ("x\ny", 5, 3, 1), 3: ("a\nz", 2, 0, 0), 4: (None, 0, 0, 0), 5: ("L" * 70, 1, 0, 0), 6: ("q", 2, 1, 1),
+        1: ("a\nb\nc", 3, 0, 0), 2: ("x\ny", 5, 3, 1), 3: ("z", 2, 1, 1), 4: (None, 0, 0, 0), 5: ("L" * 70, 1, 0, 0), 6: ("q", 2, 1, 1),
     }
 
 
+def test_later_copies_of_short_lines_go_and_blank_lines_only_with_others(spark):
+    rng = random.Random(8)
+    data = [(i, "\n".join(rng.choice(["", " ", "a", "b", "c d", f"own {i}"]) for _ in range(rng.randrange(1, 9)))) for i in range(40)]
+    seen, want = set(), {}
+    for i, text in data:
+        lines = text.split("\n")
+        gone = [False] * len(lines)
+        for k in range(len(lines)):
+            for n in range(1, len(lines) - k + 1):
+                run = tuple(lines[k:k + n])
+                if n == 1 and not run[0].strip():
+                    continue
+                if run in seen:
+                    gone[k:k + n] = [True] * n
+                seen.add(run)
+        runs = sum(g and not (k and gone[k - 1]) for k, g in enumerate(gone))
+        want[i] = ("\n".join(x for x, g in zip(lines, gone) if not g), len(lines), sum(gone), runs)
+    got = repeated_lines.without_repeated_lines(spark.createDataFrame(data, "doc_id long, text string")).collect()
+    assert {r[0]: tuple(r)[1:] for r in got} == want
+
+
 def test_mixture_reaches_its_targets(spark, docs):
     data = [(i, "w " * (1 + i % 5), "abcd"[min(3, i % 7)]) for i in range(3000)]
     frame = spark.createDataFrame(data, "doc_id long, text string, source string")

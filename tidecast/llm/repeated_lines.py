@@ -1,10 +1,10 @@
 """Removing line runs that stood in the corpus before.
 
-Documents are sequences of line ids. Suffixes of these sequences are named by prefix doubling: the
-names of the runs of two lines come from those of single lines, those of four from those of two,
-up to the shortest run that counts. Suffixes with equal names form an interval of the suffix array
-in which the common prefix is at least that long. In each interval the first suffix stays; where
-others follow each other without a gap, they make up one maximal repeated run, which goes.
+Every later copy of a repeated run of lines goes, whatever its length; the first one stays. A single
+line is a run unless it is blank: blank lines go only as part of a longer run. A long run is covered
+by its shortest parts, and each part of a later copy is a later copy itself. So only the shortest
+runs are named, by hashes, and compared: single lines, and runs of ``LEAST_LINES`` lines with a blank
+one among them. Removed parts that follow each other without a gap make up one run.
 Everything is done by DataFrame operations.
 """
 
@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: The shortest repeated run, in lines, and the characters from which a single line counts too.
+from tidecast.llm.text import WORD
+
+#: The shortest repeated run, in lines, that may take blank lines with it.
 LEAST_LINES = 2
-LEAST_CHARS = 60
 
 
 def named_runs(docs: DataFrame, least: int) -> DataFrame:
@@ -31,16 +32,18 @@ def named_runs(docs: DataFrame, least: int) -> DataFrame:
     return docs
 
 
-def repeated_runs(docs: DataFrame, least_lines: int = LEAST_LINES, least_chars: int = LEAST_CHARS) -> DataFrame:
+def repeated_runs(docs: DataFrame, least_lines: int = LEAST_LINES) -> DataFrame:
     """``doc_id``, ``mark`` and ``runs``: the first line and the line after each run that stood
     earlier in the corpus. ``docs`` has ``doc_id``, ``mark`` (a hash of the text) and ``lines``."""
     row = ["doc_id", "mark"]
-    singles = F.transform("lines", lambda x: F.when(F.char_length(x) >= least_chars, F.xxhash64(x)))
+    docs = docs.withColumn("filled", F.transform("lines", lambda x: x.rlike(WORD)))
+    singles = F.zip_with("lines", "filled", lambda x, filled: F.when(filled, F.xxhash64(x)))
     starts = docs.select(*row, F.posexplode(singles).alias("line", "name"), F.lit(1).alias("length"))
-    if least_lines > 1:
-        longer = named_runs(docs, least_lines)
-        longer = longer.select(*row, F.posexplode("names").alias("line", "name"), F.lit(least_lines).alias("length"))
-        starts = starts.unionByName(longer)
+    # Runs without a blank line are covered by their single lines.
+    longer = named_runs(docs.where(F.exists("filled", lambda x: ~x)), least_lines)
+    blank = F.transform("names", lambda x, i: F.when(F.exists(F.slice("filled", i + 1, least_lines), lambda y: ~y), x))
+    longer = longer.select(*row, F.posexplode(blank).alias("line", "name"), F.lit(least_lines).alias("length"))
+    starts = starts.unionByName(longer)
     starts = starts.where("name is not null")
     place = F.struct("doc_id", "mark", "line")
     first = starts.groupBy("name", "length").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -54,18 +57,19 @@ def repeated_runs(docs: DataFrame, least_lines: int = LEAST_LINES, least_chars:
     return runs.groupBy(*row).agg(F.collect_list(F.struct("start", "end")).alias("runs"))
 
 
-def without_repeated_lines(docs: DataFrame, least_lines: int = LEAST_LINES, least_chars: int = LEAST_CHARS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, least_lines: int = LEAST_LINES) -> DataFrame:
     """Each row of ``docs`` without its later copies of line runs: ``doc_id``, ``text``, ``n_lines``,
     ``n_removed`` and ``n_runs``.
 
-    A run counts from ``least_lines`` lines on, a single line from ``least_chars`` characters on.
+    A single line counts as a run if it is not blank; runs with blank lines count from
+    ``least_lines`` lines on.
     Earlier is what has the smaller doc_id, or stands further up in the same text. Null texts have
     no lines and stay null; a text that loses all lines is empty. Rows that are equal in doc_id and
     text are one document stored twice and are treated alike.
     """
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("mark"))
     lines = F.split("text", "\n")
-    runs = repeated_runs(rows.where("text is not null").select("doc_id", "mark", lines.alias("lines")), least_lines, least_chars)
+    runs = repeated_runs(rows.where("text is not null").select("doc_id", "mark", lines.alias("lines")), least_lines)
     runs = runs.withColumnsRenamed({"doc_id": "run_id", "mark": "run_mark"}).hint("shuffle_hash")
     found = rows.join(runs, F.col("doc_id").eqNullSafe(F.col("run_id")) & (F.col("mark") == F.col("run_mark")), "left")
     kept = F.filter(lines, lambda x, i: ~F.exists("runs", lambda r: (i >= r["start"]) & (i < r["end"])))
