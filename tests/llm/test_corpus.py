@@ -65,6 +65,16 @@ def test_near_duplicates_link_all_close_fingerprints(docs, rows):
     assert got == {(i, f"{m:016x}"): group[i] for i, m in marks.items()}
 
 
+def test_one_of_each_keeps_other_texts_without_an_id_or_under_the_same_one(spark):
+    rng = random.Random(9)
+    a, b, c, d, e = (prose(rng, 80) for _ in range(5))
+    data = [(None, a), (None, b), (None, b), (None, c), (4, c), (7, d), (7, e), (7, e), (9, e), (8, None), (None, "")]
+    frame = spark.createDataFrame([(i, t, "s", "clash") for i, t in data], "doc_id long, text string, source string, text_hash string")
+    got = simhash.one_of_each(frame)
+    assert got.columns == frame.columns
+    assert sorted((tuple(r)[:2] for r in got.collect()), key=str) == sorted([(None, a), (None, b), (4, c), (7, d), (7, e), (8, None)], key=str)
+
+
 def test_shards_over_the_limit_lose_no_link(spark):
     rng = np.random.default_rng(3)
     centre = rng.integers(0, 1 << 62, 40)
@@ -170,6 +180,16 @@ def test_mixture_reaches_its_targets(spark, docs):
     assert mixing.mixture(docs.limit(0)).count() == 0
 
 
+def test_mixture_reaches_its_targets_without_ids(spark):
+    data = [(None, f"w{i} " * (1 + i % 5), "abcd"[min(3, i % 7)]) for i in range(3000)]
+    frame = spark.createDataFrame(data, "doc_id long, text string, source string")
+    per = mixing.mixture(frame).toPandas().groupby("source_size").agg({"taken": "sum", "target": "first"})
+    assert (abs(per["taken"] - per["target"]) < 0.02 * per["target"]).all()
+    mixed = mixing.mix(frame).toPandas()
+    words = mixed["text"].str.split().str.len().groupby(mixed["source"]).sum()
+    assert sorted(words) == sorted(per["taken"])
+
+
 def test_language_model_base_score_and_passes(docs, rows):
     blocks = language_model.count_pairs(docs)
     got = language_model.score_texts(docs, blocks).toPandas().sort_values(["doc_id", "score"]).reset_index(drop=True)

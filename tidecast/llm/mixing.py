@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.config import keep_table
-from tidecast.llm.text import WORD
+from tidecast.llm.text import WORD, text_hash
 
 #: A source is repeated at most this often.
 MOST_REPEATS = 3
@@ -46,8 +46,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
 
 
 def sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size`` in words of each row, written once and read back."""
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    """``doc_id``, ``text_hash``, ``source`` and ``size`` in words of each row, written once and read back."""
+    sized = docs.select("doc_id", text_hash().alias("text_hash"), "source", word_count(F.col("text")).alias("size"))
     return keep_table(sized, "mixing", "sizes")
 
 
@@ -55,7 +55,7 @@ def repeats(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MO
     """One row per source with its ``rate`` and the hash ``seed`` of its draw.
 
     The rate is target size over source size. A document is taken floor(rate) times, and once
-    more if the hash of its doc_id and the seed falls below the remaining fraction.
+    more if the hash of its doc_id, its text and the seed falls below the remaining fraction.
     """
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sources, weights, most).withColumn(
@@ -74,8 +74,8 @@ def repeats(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MO
 
 
 def _chance(seed: Column) -> Column:
-    """A fixed number in [0, 1) for each doc_id and seed."""
-    return F.pmod(F.xxhash64(F.col("doc_id"), seed), F.lit(1 << 32)) / float(1 << 32)
+    """A fixed number in [0, 1) for each doc_id, text and seed."""
+    return F.pmod(F.xxhash64(F.col("doc_id"), F.col("text_hash"), seed), F.lit(1 << 32)) / float(1 << 32)
 
 
 def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def mixture(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOS
     """What the mix takes of each row of ``docs``: ``doc_id``, ``size`` in words, ``source_size``
     and ``target`` of its source, and ``taken``, its words in the mix with repeats.
 
-    Rows with the same doc_id are drawn alike. An empty table gives an empty result.
+    Rows with the same doc_id and text are drawn alike. An empty table gives an empty result.
     """
     sized = sizes(docs)
     return _with_source(sized, repeats(sized, weights, most)).select(
@@ -104,6 +104,6 @@ def mixture(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOS
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS) -> DataFrame:
     """The documents of the mix, with all columns of ``docs``; repeated ones stand in it repeatedly."""
-    packed = docs.select(F.struct("*").alias("document"), "doc_id", "source")
+    packed = docs.select(F.struct("*").alias("document"), "doc_id", text_hash().alias("text_hash"), "source")
     copies = _with_source(packed, repeats(sizes(docs), weights, most)).withColumn("copies", _copies()).where("copies > 0")
     return copies.select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("document.*")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidecast.config import keep_table
 from tidecast.llm.components import connected_components
-from tidecast.llm.text import id_and_bytes, map_arrow, word_slices
+from tidecast.llm.text import id_and_bytes, map_arrow, text_hash, word_slices
 
 SHINGLE = 3
 RADIUS = 3
@@ -54,16 +54,18 @@ def fingerprint(text: bytes | None, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id`` and its fingerprint as a signed long, one row per row of ``docs``."""
+    """``doc_id``, ``text_hash`` and the fingerprint as a signed long, one row per row of ``docs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marks = np.array([fingerprint(t.as_py(), shingle) for t in batch["text"]], np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(marks.view(np.int64))], ["doc_id", "fingerprint"]
+                [batch["doc_id"], batch["text_hash"], pa.array(marks.view(np.int64))],
+                ["doc_id", "text_hash", "fingerprint"],
             )
 
-    return map_arrow(id_and_bytes(docs), run, "doc_id long, fingerprint long")
+    texts = id_and_bytes(docs).withColumn("text_hash", text_hash())
+    return map_arrow(texts, run, "doc_id long, text_hash long, fingerprint long")
 
 
 def shard_keys(equal: int, radius: int = RADIUS) -> list[int]:
@@ -199,20 +201,41 @@ def near_links(marks: DataFrame, radius: int = RADIUS, limit: int = SHARD_LIMIT)
     return found
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``fingerprint`` (16 hex digits) and
-    ``component_id``, the smallest doc_id that it reaches over links of ``radius`` bits.
+def groups(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, ``text_hash``, ``fingerprint`` and ``component``, the
+    smallest fingerprint that it reaches over links of ``radius`` bits.
 
-    Null and blank texts have fingerprint 0 and are linked like any other. Rows with a null
-    doc_id are linked too; a group of such rows only has a null component_id.
+    Null and blank texts have fingerprint 0 and are linked like any other.
     """
     marks = keep_table(fingerprints(docs, shingle), "simhash", "fingerprints")
     links = near_links(marks.select("fingerprint").distinct(), radius)
-    groups = connected_components(links).select(F.col("node").alias("fingerprint"), "component")
-    marks = marks.join(groups, "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint")
-    )
+    linked = connected_components(links).select(F.col("node").alias("fingerprint"), "component")
+    return marks.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, ``fingerprint`` (16 hex digits) and
+    ``component_id``, the smallest doc_id of its group.
+
+    Rows with a null doc_id are linked too; a group of such rows only has a null component_id.
+    """
+    marks = groups(docs, shingle, radius)
     first = marks.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return marks.join(first, "component").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """One row of each group of near duplicates, with all columns of ``docs``: the one with the
+    smallest doc_id, and of several texts under that doc_id the one with the smallest hash.
+
+    Rows are told apart by doc_id and text, so groups whose rows have no doc_id, or share one, keep
+    a row each.
+    """
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    first = groups(docs).groupBy("component").agg(F.min(rank).alias("first"))
+    first = first.select(F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash"))
+    packed = docs.select(F.struct("*").alias("document"), "doc_id", text_hash().alias("text_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash"))
+    return packed.join(first, same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("document.*")

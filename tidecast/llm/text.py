@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,11 @@ def id_and_bytes(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary").alias("text"))
 
 
+def text_hash() -> Column:
+    """Hash of a row's text. Together with the doc_id it names a row where ids are null or repeated."""
+    return F.xxhash64(F.col("text").cast("binary"))
+
+
 def word_slices(text: bytes | None, size: int = SLICE_BYTES) -> Iterator[list[bytes]]:
     """The words of ``text`` with A-Z lower-cased, a bounded slice of the text at a time."""
     start, n = 0, len(text or b"")
