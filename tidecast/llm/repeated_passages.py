@@ -1,14 +1,14 @@
 """Cutting passages that stand in a corpus more than once, to the byte.
 
-A passage is a string of ``LENGTH`` bytes. Suffixes are ordered by their first ``LENGTH`` bytes
-only, digit by digit, and only those that still share all digits with another one go on:
+A passage is a string of ``LENGTH`` bytes. Passages are compared by 64-bit hashes, in steps; only
+those that may still be repeated go on to the next one:
 
-1. The first digit is the passage's anchor, the ``ANCHOR`` bytes in it with the smallest hash.
-   Equal passages have equal anchors, so a count of the anchors drops most of the corpus.
-2. The second digit is all that a passage with this anchor can reach to either side. Where these
-   surroundings are equal too, every passage around the anchor is a repeated one.
+1. A passage's anchor is the ``ANCHOR`` bytes in it with the smallest hash. Equal passages have
+   equal anchors, so a count of the anchors drops most of the corpus.
+2. An anchor's surroundings are all that a passage with this anchor can reach to either side. Where
+   they are equal too, every passage around the anchor is a repeated one.
 3. What is left are the ends of repeated passages. Their surroundings are fetched, and the groups
-   of equal passages are told by the whole ``LENGTH`` bytes.
+   of equal passages are told by the hash of the whole ``LENGTH`` bytes.
 """
 
 from __future__ import annotations
