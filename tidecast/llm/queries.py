@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,16 @@ from tidecast.llm import (
     decontamination,
     language_model,
     mixing,
+    phrases,
     quality,
     repeated_lines,
     repeated_passages,
     simhash,
     token_count,
     token_files,
+    vector_codes,
     vector_search,
+    warc,
 )
 from tidecast.llm.text import read_documents
 
@@ -100,3 +104,28 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold passages of benchmark items, with the items."""
     return decontamination.overlaps(read_documents(spark, data_dir), _table(spark, data_dir, "benchmark"))
+
+
+def vector_codes_and_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's code in hex digits, its error, and the error of all vectors with its label."""
+    codes, books = vector_codes.encode(_table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    by_label = codes.groupBy(F.col("label").alias("same_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("same_label"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 best phrases of every language."""
+    return phrases.mine_phrases(read_documents(spark, data_dir))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, one gzip member a record, and return what the archives hold."""
+    folder = run_dir(spark, "warc")
+    warc.write_archives(_table(spark, data_dir, "pages"), f"{folder}/streams")
+    index = warc.normalise(spark, f"{folder}/streams", f"{folder}/records")
+    return warc.read_records(index, f"{folder}/records", payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
