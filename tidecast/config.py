@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -124,3 +128,13 @@ def fit_partitions(spark: SparkSession) -> int:
     """
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(shuffle, 4 * spark.sparkContext.defaultParallelism)
+
+
+def run_together(spark: SparkSession, jobs: Sequence[Callable[[], Any]]) -> list:
+    """Results of a few functions that each run many short Spark jobs, started at the same time.
+
+    One model fit after the other would leave most of a cluster idle between its jobs.
+    """
+    ship_package(spark)  # once, before the threads would all do it
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return [done.result() for done in [pool.submit(inheritable_thread_target(job)) for job in jobs]]

@@ -24,15 +24,16 @@ Models (``l`` level, ``b`` trend, ``s`` season; primes are previous values,
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.config import fit_partitions, ship_package
+from tidecast.functions import metrics
 
 PERIOD = 12
 
@@ -157,17 +158,19 @@ def _key_types(df: DataFrame, keys: Sequence[str]) -> list[tuple[str, str]]:
     return [(k, df.schema[k].dataType.simpleString()) for k in keys]
 
 
-def score_grid(series: DataFrame, keys: Sequence[str], model: str, candidates: np.ndarray) -> DataFrame:
+def score_grid(series: DataFrame, keys: Sequence[str], model: str, candidates: np.ndarray,
+               measure: Callable[[Column, Column], Column] = metrics.mae, score: str = "mae") -> DataFrame:
     """Holdout error of every candidate of every series.
 
     ``series`` has ``keys``, ``t`` (orderable), ``y`` (double) and ``role``
     (``train`` or ``test``); test periods must follow the training periods
     without gaps. Returns one row per series and candidate: ``keys``, the
-    parameters, ``mae`` over the test periods and ``n_test``.
+    parameters, ``n_test`` and the column ``score``: what ``measure``, an aggregate of
+    actual and forecast values, gives over the test periods.
     """
     spec = MODELS[model]
     key_types = _key_types(series, keys)
-    out_cols = [(p, "double") for p in spec.params] + [("mae", "double"), ("n_test", "int")]
+    out_cols = [(p, "double") for p in spec.params] + [("actual", "array<double>"), ("yhat", "array<double>")]
     schema = _schema(key_types, out_cols)
     names = [n for n, _ in [*key_types, *out_cols]]
     keys = list(keys)
@@ -178,19 +181,21 @@ def score_grid(series: DataFrame, keys: Sequence[str], model: str, candidates: n
         test = pdf.loc[pdf["role"] == "test", "y"].to_numpy(float)
         if len(test) == 0 or not usable(model, train):
             return pd.DataFrame(columns=names)
-        pred = forecast(model, fit(model, train, candidates), len(test))
-        err = np.mean(np.abs(pred - test[None, :]), axis=1)
         out = pd.DataFrame(candidates, columns=list(spec.params))
         for k in keys:
             out.insert(keys.index(k), k, pdf[k].iloc[0])
-        out["mae"] = err
-        out["n_test"] = len(test)
+        out["actual"] = [test] * len(out)
+        out["yhat"] = list(forecast(model, fit(model, train, candidates), len(test)))
         return out[names]
 
     ship_package(series.sparkSession)
     cols = [*keys, "t", "y", "role"]
     n = fit_partitions(series.sparkSession)
-    return series.select(*cols).repartition(n, *keys).groupBy(*keys).applyInPandas(run, schema)
+    found = series.select(*cols).repartition(n, *keys).groupBy(*keys).applyInPandas(run, schema)
+    steps_ahead = found.select(*keys, *spec.params, F.inline(F.arrays_zip("actual", "yhat")))
+    return steps_ahead.groupBy(*keys, *spec.params).agg(
+        measure(F.col("actual"), F.col("yhat")).alias(score), F.count(F.lit(1)).cast("int").alias("n_test")
+    )
 
 
 def pick_winners(scores: DataFrame, keys: Sequence[str], params: Sequence[str],
