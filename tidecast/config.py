@@ -137,4 +137,4 @@ def run_together(spark: SparkSession, jobs: Sequence[Callable[[], Any]]) -> list
     """
     ship_package(spark)  # once, before the threads would all do it
     with ThreadPoolExecutor(len(jobs)) as pool:
-        return [done.result() for done in [pool.submit(inheritable_thread_target(job)) for job in jobs]]
+        return [done.result() for done in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]]

@@ -202,7 +202,7 @@ def order_grid(p=range(4), d=range(4), q=range(4), sp=(0,), sd=(0,), sq=(0,)) ->
 
 
 def fit_orders(series: DataFrame, keys: Sequence[str], orders, m: int = 12,
-               const: bool = True, horizon: int = 0) -> DataFrame:
+               const: bool = True, horizon: int = 0, scored_from: int = 0) -> DataFrame:
     """Fit every order to every series; score on test rows and forecast past them.
 
     ``series`` has ``keys``, ``t``, ``y`` and ``role`` (``train`` rows are
@@ -210,7 +210,8 @@ def fit_orders(series: DataFrame, keys: Sequence[str], orders, m: int = 12,
     ``status, aic, sse, n_obs, mae, n_test`` and ``forecast``, the array of
     forecasts for the test rows followed by ``horizon`` further steps.
     ``orders`` is a list of order tuples tried on every series, or a DataFrame
-    of ``keys, cand_id`` and the order columns naming each series' own orders.
+    of ``keys, cand_id`` and the order columns naming each series' own orders. In the
+    second case AIC counts the periods from ``scored_from`` on.
     """
     spark = series.sparkSession
     ship_package(spark)
@@ -222,7 +223,8 @@ def fit_orders(series: DataFrame, keys: Sequence[str], orders, m: int = 12,
     names = [n for n, _ in [*key_types, *cols]]
     schema = ", ".join(f"`{n}` {t}" for n, t in [*key_types, *cols])
 
-    scored_from = 0 if isinstance(orders, DataFrame) else max(first_residual(o, m) for o in orders)
+    if not isinstance(orders, DataFrame):
+        scored_from = max(first_residual(o, m) for o in orders)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("t")

@@ -16,13 +16,15 @@ from tidecast.config import keep_table
 from tidecast.functions.calendar import utc_month
 from tidecast.operators import smoothing as sm
 from tidecast.operators.decompose import decompose
+from tidecast.operators.order_search import fit_best_orders
 from tidecast.operators.regular import backfill, fill_gaps
 from tidecast.operators.stationarity import adf_test
 from tidecast.sources.tables import read_table
 
 KEY = ("station",)
 TRAIN_END = dt.date(1997, 12, 1)  # last training month
-TEST_START = dt.date(1998, 1, 1)
+TEST_END = dt.date(2001, 12, 1)  # last test month
+TEST_MONTHS = 48
 
 # Search grids: SES 0.80 to 0.99 by 0.01; Holt 0.01 to 0.91 by 0.1; Holt-Winters 0.2 to 0.9 by 0.1.
 SES_GRID = sm.grid(sm.steps(80, 100, 1))
@@ -96,7 +98,7 @@ def co2_stationarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = load_series(spark, data_dir)
+    s = load_series(spark, data_dir).where(F.col("t") <= F.lit(TEST_END))
     return s.withColumn("role", F.when(F.col("t") <= F.lit(TRAIN_END), "train").otherwise("test"))
 
 
@@ -117,13 +119,16 @@ def co2_holt_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def co2_holt_winters_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune additive Holt-Winters (512 candidates) on the holdout; return its forecasts."""
+    """Tune additive Holt-Winters (512 candidates) on the holdout; return its forecasts.
+
+    One row per station and test month; ``co2`` is null after a station's last value.
+    """
     hold = holdout(spark, data_dir)
     winners = _search(spark, data_dir, "hw_add", HW_GRID, "co2_holt_winters_forecast")
     train = hold.where(F.col("role") == "train").join(winners.select("station", "alpha", "beta", "gamma"), "station")
-    fc = sm.fit_forecast(train, KEY, "hw_add", 48, param_cols=("alpha", "beta", "gamma"))
+    fc = sm.fit_forecast(train, KEY, "hw_add", TEST_MONTHS, param_cols=("alpha", "beta", "gamma"))
     test = hold.where(F.col("role") == "test").select("station", F.col("t").alias("month"), F.col("y").alias("co2"))
-    out = test.join(fc.select("station", "month", "yhat"), ["station", "month"]).join(
+    out = fc.select("station", "month", "yhat").join(test, ["station", "month"], "left").join(
         winners.select("station", "alpha", "beta", "gamma", "mae"), "station"
     )
     return out.select("station", "month", "co2", "yhat", "alpha", "beta", "gamma", "mae")
@@ -134,16 +139,13 @@ def co2_sarima_forecast(spark: SparkSession, data_dir: str, horizon: int = 6) ->
 
     One row per station, criterion (``aic`` or ``mae``) and step ``h``.
     """
-    from tidecast.operators import arima
-    from tidecast.plans.passengers import ORDERS, SARIMA_GRID, refit_winners
-
-    hold = holdout(spark, data_dir)
-    fits = keep_table(arima.fit_orders(hold, KEY, SARIMA_GRID, const=False), "co2_sarima_forecast", "fits")
-    ok = fits.where(F.col("status") == "ok")
-    out = []
-    for crit in ("aic", "mae"):
-        best = sm.pick_winners(ok, KEY, (crit, "cand_id"), score=crit)
-        fc = refit_winners(spark, hold.drop("role"), best, KEY, horizon)
-        out.append(fc.join(best.select("station", "aic", "mae"), "station").withColumn("criterion", F.lit(crit)))
+    from tidecast.plans.passengers import ORDERS, SARIMA_GRID, best_order, refit_winners
+
+    hold, out = holdout(spark, data_dir), []
+    for criterion in ("aic", "mae"):
+        fits = fit_best_orders(hold, KEY, SARIMA_GRID, const=False, score=criterion)
+        best = best_order(keep_table(fits, "co2_sarima_forecast", criterion), KEY, criterion)
+        fc = refit_winners(hold.drop("role"), best, KEY, horizon)
+        out.append(fc.join(best.select("station", "aic", "mae"), "station").withColumn("criterion", F.lit(criterion)))
     res = out[0].unionByName(out[1])
-    return res.select("station", "criterion", "h", "month", "yhat", *ORDERS, "aic", "mae")
+    return res.select("station", "criterion", "h", "month", "yhat", *ORDERS, "aic", "mae", "status")

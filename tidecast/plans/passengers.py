@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidecast.config import keep_table
+from tidecast.operators import arima
 from tidecast.operators import smoothing as sm
+from tidecast.operators.order_search import fit_best_orders
 from tidecast.operators.regular import backfill, fill_gaps
 from tidecast.sources.tables import read_table
 
@@ -285,36 +287,40 @@ def holdout_forecast_rows(hold: DataFrame, fits: DataFrame, keys=KEY) -> DataFra
 
 
 def arima_forecast(spark: SparkSession, data_dir: str, order=ARIMA_ORDER) -> DataFrame:
-    """ARIMA(1,1,1) with a constant per route on 120 months, forecast over the holdout."""
-    from tidecast.operators import arima
+    """ARIMA(1,1,1) with a constant per route on 120 months, forecast over the holdout.
 
+    A route whose fit fails keeps its rows, with the status and without forecasts.
+    """
     hold = holdout_series(spark, data_dir)
-    fits = arima.fit_orders(hold, KEY, [order], const=True).where(F.col("status").isin("ok", "not_converged"))
+    fits = arima.fit_orders(hold, KEY, [order], const=True)
     return holdout_forecast_rows(hold, fits).withColumnRenamed("actual", "total_passengers")
 
 
 def sarima_forecast(spark: SparkSession, data_dir: str, order=SARIMA_ORDER) -> DataFrame:
-    """Seasonal ARIMA(1,1,1)(1,1,1,12) without constant per route, over the holdout."""
-    from tidecast.operators import arima
+    """Seasonal ARIMA(1,1,1)(1,1,1,12) without constant per route, over the holdout.
 
+    A route whose fit fails keeps its rows, with the status and without forecasts.
+    """
     hold = holdout_series(spark, data_dir)
-    fits = arima.fit_orders(hold, KEY, [order], const=False).where(F.col("status").isin("ok", "not_converged"))
+    fits = arima.fit_orders(hold, KEY, [order], const=False)
     return holdout_forecast_rows(hold, fits).withColumnRenamed("actual", "total_passengers")
 
 
+def best_order(fits: DataFrame, keys, score: str) -> DataFrame:
+    """The fit with the lowest ``score`` of every series; nulls for a series without any."""
+    keys = list(keys)
+    best = sm.pick_winners(fits, keys, (score, "cand_id"), score=score)
+    return fits.select(*keys).distinct().join(best, keys, "left")
+
+
 def arima_search_aic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 64 orders p, d, q in 0..3 per route; failed fits skipped; lowest AIC wins.
+    """All 64 orders p, d, q in 0..3 per route; lowest AIC wins.
 
-    All orders are scored on the same months, so that differenced models compare with the others.
+    Shared sums rank the orders, and the best few are fitted in full. All are scored on the same months, so
+    that differenced models compare with the others.
     """
-    from tidecast.operators import arima
-
-    hold = holdout_series(spark, data_dir)
-    fits = keep_table(arima.fit_orders(hold, KEY, ARIMA_GRID, const=True), "arima_search_aic", "fits")
-    ok = fits.where(F.col("status") == "ok")
-    n_ok = ok.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_fitted"))
-    best = sm.pick_winners(ok, KEY, ("aic", "cand_id"), score="aic")
-    return best.join(n_ok, list(KEY)).select("series_id", "p", "d", "q", "aic", "mae", "n_test", "n_fitted")
+    fits = keep_table(fit_best_orders(holdout_series(spark, data_dir), KEY, ARIMA_GRID), "arima_search_aic", "fits")
+    return best_order(fits, KEY, "aic").select("series_id", "p", "d", "q", "aic", "mae", "n_test", "n_fitted")
 
 
 def sarima_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,43 +339,38 @@ def sarima_series(spark: SparkSession, data_dir: str) -> DataFrame:
 SARIMA_KEY = ("source", "series_id")
 
 
-def sarima_scores(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    from tidecast.operators import arima
-
-    fits = arima.fit_orders(sarima_series(spark, data_dir), SARIMA_KEY, SARIMA_GRID, const=False)
-    return keep_table(fits, job, "fits").where(F.col("status") == "ok")
+def sarima_fits(spark: SparkSession, data_dir: str, score: str) -> DataFrame:
+    fits = fit_best_orders(sarima_series(spark, data_dir), SARIMA_KEY, SARIMA_GRID, const=False, score=score)
+    return keep_table(fits, f"sarima_search_{score}", "fits")
 
 
 def sarima_search_aic(spark: SparkSession, data_dir: str) -> DataFrame:
     """64 seasonal orders (p,d,q)(P,D,Q) in {0,1}, period 12, per series; lowest AIC."""
-    ok = sarima_scores(spark, data_dir, "sarima_search_aic")
-    best = sm.pick_winners(ok, SARIMA_KEY, ("aic", "cand_id"), score="aic")
+    best = best_order(sarima_fits(spark, data_dir, "aic"), SARIMA_KEY, "aic")
     return best.select(*SARIMA_KEY, *ORDERS, "aic", "mae", "n_test")
 
 
-def refit_winners(spark: SparkSession, series: DataFrame, winners: DataFrame, keys, horizon: int) -> DataFrame:
-    """Refit each series' winning order on all its rows and forecast ``horizon`` steps."""
-    from tidecast.operators import arima
+def refit_winners(series: DataFrame, winners: DataFrame, keys, horizon: int) -> DataFrame:
+    """Refit each series' winning order on all its rows and forecast ``horizon`` steps.
 
+    A series without an order, or whose fit fails, keeps its rows, with a status and without forecasts.
+    """
     keys = list(keys)
     full = series.withColumn("role", F.lit("train"))
-    fits = arima.fit_orders(full, keys, winners.select(*keys, "cand_id", *ORDERS), const=False,
-                            horizon=horizon).where(F.col("status").isin("ok", "not_converged"))
-    last = series.groupBy(*keys).agg(F.max("t").alias("_end"))
-    steps = fits.join(last, keys).select(
-        *keys, *ORDERS, "_end", F.posexplode("forecast").alias("_i", "yhat")
-    )
+    chosen = winners.where("cand_id is not null").select(*keys, "cand_id", *ORDERS)
+    fits = arima.fit_orders(full, keys, chosen, const=False, horizon=horizon)
+    last = series.groupBy(*keys).agg(F.max("t").alias("_end")).join(fits, keys, "left")
+    steps = last.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     return steps.select(
-        *keys, (F.col("_i") + 1).alias("h"), F.add_months("_end", F.col("_i") + 1).alias("month"),
-        "yhat", *ORDERS,
+        *keys, "h", F.add_months("_end", F.col("h")).alias("month"), F.get("forecast", F.col("h") - 1).alias("yhat"), *ORDERS,
+        F.coalesce("status", F.lit("no_order")).alias("status"),
     )
 
 
 def sarima_search_mae(spark: SparkSession, data_dir: str, horizon: int = 6) -> DataFrame:
     """Same grid, lowest holdout MAE per series; the winner is refitted and forecast ahead."""
-    ok = sarima_scores(spark, data_dir, "sarima_search_mae")
-    best = sm.pick_winners(ok, SARIMA_KEY, ("mae", "cand_id"), score="mae")
-    fc = refit_winners(spark, sarima_series(spark, data_dir), best, SARIMA_KEY, horizon)
+    best = best_order(sarima_fits(spark, data_dir, "mae"), SARIMA_KEY, "mae")
+    fc = refit_winners(sarima_series(spark, data_dir), best, SARIMA_KEY, horizon)
     return fc.join(best.select(*SARIMA_KEY, "mae"), list(SARIMA_KEY))
 
 
@@ -381,9 +382,7 @@ def passenger_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     by AIC. One row per route and family with its parameters, holdout MAE,
     rank by MAE and ``is_best``.
     """
-    from tidecast.operators import arima
-
-    hold = holdout_series(spark, data_dir).persist()
+    hold = keep_table(holdout_series(spark, data_dir), "passenger_model_comparison", "series")
     parts = []
     for model, cands in (("ses", SES_GRID), ("holt", HOLT_GRID), ("hw_add", HW_GRID)):
         params = sm.MODELS[model].params
@@ -391,7 +390,7 @@ def passenger_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(best.select("series_id", F.lit(model).alias("family"),
                                  F.to_json(F.struct(*params)).alias("params"), "mae"))
     for family, grid_, const in (("arima", ARIMA_GRID, True), ("sarima", SARIMA_GRID, False)):
-        fits = arima.fit_orders(hold, KEY, grid_, const=const).where(F.col("status") == "ok")
+        fits = keep_table(fit_best_orders(hold, KEY, grid_, const=const), "passenger_model_comparison", family)
         best = sm.pick_winners(fits, KEY, ("aic", "cand_id"), score="aic")
         parts.append(best.select("series_id", F.lit(family).alias("family"),
                                  F.to_json(F.struct(*ORDERS)).alias("params"), "mae"))
