@@ -421,15 +421,20 @@ def demand_one_hot_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel rows with store, item, weekday and month replaced by 0/1 indicators.
 
-    The vocabulary comes from one counting pass whose size is checked before it
-    reaches the driver; the encoding itself is a projection.
+    Every delivered or future key has a panel row, so the levels are counted over the raw keys
+    and the panel is built once; the encoding itself is a projection.
     """
+    history, future = (read_table(spark, data_dir, t) for t in ("demand_history", "demand_future"))
+    return one_hot_panel(history, future)
+
+
+def one_hot_panel(history: DataFrame, future: DataFrame) -> DataFrame:
+    """The panel of both tables with 0/1 columns for every level of its sources."""
     from tidecast.operators.encode import level_counts, one_hot, vocabulary
 
-    panel = load_panel(spark, data_dir)
     sources = demand_one_hot_sources()
-    vocab = vocabulary(level_counts(panel, sources))
-    return one_hot(panel, sources, vocab, keep=["date", "sales", "id"])
+    levels = vocabulary(level_counts(history.select(*KEY).unionByName(future.select(*KEY)), sources))
+    return one_hot(demand_panel(history, future), sources, levels, keep=["date", "sales", "id"])
 
 
 # ----------------------------------------------------------- approximate stats

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.config import run_dir
-from tidecast.sources.tables import read_table
+from tidecast.sources.tables import files_mark, read_table
 from tidecast.sources.versioned import VersionedTable, month_of
 
 KEY = ("store", "item", "date")
@@ -76,9 +76,14 @@ def quarantine_view(table: VersionedTable) -> DataFrame:
 
 
 def load(table: VersionedTable, rows: DataFrame, batch_id: str = "initial") -> None:
-    """First write of the table from ``rows`` (no-op when ``batch_id`` is applied)."""
+    """First write of the table from ``rows``; nothing happens when ``batch_id`` was applied before.
+
+    A table that holds other deliveries is never replaced without a word.
+    """
     if table.applied(batch_id):
         return
+    if table.manifests():
+        raise ValueError(f"{table.path} holds other deliveries than {batch_id}; add new ones by upsert")
     table.commit(key_state(rows), None, batch_id)
 
 
@@ -101,8 +106,9 @@ def upsert(table: VersionedTable, rows: DataFrame, batch_id: str) -> bool:
 def demand_history_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole history into a new clean table and return its clean view."""
     table = open_table(spark, f"{run_dir(spark, 'demand_history_ingest')}/demand_clean")
-    load(table, read_table(spark, data_dir, "demand_history"))
-    load(table, read_table(spark, data_dir, "demand_history"))  # a rerun changes nothing
+    delivery = files_mark(spark, data_dir, "demand_history")
+    load(table, read_table(spark, data_dir, "demand_history"), delivery)
+    load(table, read_table(spark, data_dir, "demand_history"), delivery)  # a rerun changes nothing
     return clean_view(table)
 
 

@@ -7,6 +7,7 @@ deliveries and lets Spark prune columns and push filters into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     DoubleType,
@@ -83,3 +84,11 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def files_mark(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that changes with the files of a table: their paths, sizes and times of change."""
+    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = read_table(spark, data_dir, name).select(F.xxhash64(file).cast("decimal(38,0)").alias("h")).distinct()
+    total, count = files.agg(F.sum("h"), F.count("h")).first()
+    return f"{name}:{count}:{total}"
