@@ -268,8 +268,6 @@ def count_phrases(blocks: DataFrame, words: DataFrame, least: int) -> DataFrame:
     texts = blocks.select("block", "lead", "ids", F.size("words").alias("wide")).join(known, "block")
     filters = map_arrow(texts, build, "n long, shard long, rest long, slots binary, high binary, low binary, counts binary")
     ship_package(spark)
-    # as many partitions as ranges, so that a task reads one or two of them at any size of the input
-    filters = filters.repartition((LONGEST - 1) << shard_bits, "n", "shard")
     return filters.groupBy("n", "shard").applyInArrow(merge, "ids array<long>, a long")
 
 
