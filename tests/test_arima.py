@@ -92,3 +92,18 @@ def test_fit_orders_per_series_and_candidate(spark):
     assert set(out.status) == {"ok"}
     ok = out[out.status == "ok"]
     assert (ok.n_test == 20).all() and ok.forecast.map(len).eq(20).all()
+
+
+@pytest.mark.parametrize("order", [(1, 1, 1, 0, 0, 0), (1, 0, 0, 1, 0, 1), (2, 1, 0, 0, 0, 0)])
+def test_series_fitted_together_get_what_they_get_alone(order):
+    rng = np.random.default_rng(11)
+    y = np.cumsum(rng.normal(size=(6, 90)), axis=1) + 50
+    y[1], y[2, 40] = 7.0, np.nan
+    together = arima.fit_many(y, order)
+    assert [f["status"] for f in together].count("failed") == 1 and together[2]["status"] == "failed"
+    kept = [k for k, f in enumerate(together) if "theta" in f]
+    ahead = arima.forecast_many(y[kept], [together[k] for k in kept], 5)
+    for k, steps in zip(kept, ahead):
+        alone = arima.fit(y[k], order)
+        assert together[k]["aic"] == pytest.approx(alone["aic"])
+        assert steps == pytest.approx(arima.forecast(y[k], alone, 5))
