@@ -27,3 +27,17 @@ def test_a_loaded_table_refuses_another_first_load(spark, tmp_path):
     assert ingest.clean_view(table).count() == 1
     with pytest.raises(ValueError, match="holds other deliveries"):
         ingest.load(table, rows, "b")
+
+
+def test_level_rows_are_counted_without_keeping_single_days(spark):
+    days = [dt.date(2016, 1, 29) + dt.timedelta(days=k) for k in range(40)]
+    keys = {(1, 2, d) for d in days} | {(1, None, d) for d in days[::3]} | {(4, 2, None)}
+    rows = spark.createDataFrame(sorted(keys, key=str) * 2, "store long, item long, date date")
+    months = demand.weekday_counts(rows)
+    found = {(r["store"], r["item"], r["date"].month, r["date"].weekday()): r["n_days"] for r in months.where("date is not null").collect()}
+    expected = {}
+    for store, item, d in keys:
+        if d:
+            expected[store, item, d.month, d.weekday()] = expected.get((store, item, d.month, d.weekday()), 0) + 1
+    assert found == expected
+    assert [tuple(r) for r in months.where("date is null").collect()] == [(4, 2, None, 1)]
