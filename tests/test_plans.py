@@ -1,8 +1,8 @@
-"""Plan shape: the feature bank is one shuffle by series and never leaves the JVM."""
+"""Plan shape: the feature bank is one shuffle by series and never leaves the JVM; profiles go column by column."""
 
 import pytest
 
-from tidecast.plans import demand
+from tidecast.plans import demand, profiles
 
 
 @pytest.mark.parametrize(
@@ -15,3 +15,8 @@ def test_feature_jobs_use_one_exchange_and_no_python(spark, sf001, job):
     assert plan.count("Exchange ") == 1
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "FlatMapGroupsInPandas" not in plan
+
+
+def test_a_profile_holds_one_columns_values_at_a_time(spark, sf001):
+    plan = profiles.table_profile(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Expand" not in plan

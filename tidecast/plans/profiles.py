@@ -1,7 +1,7 @@
 """Profiles of the input tables: shape, types, nulls, distinct values, quantiles.
 
-Each table is described by one wide aggregate (one scan) whose single result
-row is then unpivoted to one row per column.
+Null counts come from one wide aggregate a table (one scan) whose single result
+row is then unpivoted to one row per column. Distinct values are counted column by column.
 """
 
 from __future__ import annotations
@@ -56,44 +56,31 @@ def column_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union([null_counts(read_table(spark, data_dir, t), t) for t in PROFILED_TABLES])
 
 
+def column_profile(df: DataFrame, table: str, ordinal: int) -> DataFrame:
+    """Type, rows, nulls and distinct values of the column at the 1-based position ``ordinal``, as one row.
+
+    Counting the rows of each value gives all three numbers, from this column's data alone.
+    """
+    name, data_type = df.dtypes[ordinal - 1]
+    values = df.select(F.col(f"`{name}`").alias("v")).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+    counts = values.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("n_null"),
+        F.count("v").alias("n_distinct"),
+    )
+    return counts.select(
+        F.lit(table).alias("table_name"), F.lit(name).alias("column_name"), F.lit(ordinal).alias("ordinal"),
+        F.lit(data_type).alias("data_type"), "n_rows", F.lit(len(df.columns)).alias("n_columns"), "n_null", "n_distinct",
+    )
+
+
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per table and column: position, type, rows, columns, nulls and distinct values."""
-    frames = []
-    for t in PROFILED_TABLES:
-        df = read_table(spark, data_dir, t)
-        cols = df.columns
-        wide = df.agg(
-            F.count(F.lit(1)).alias("_n"),
-            *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"_null_{i}") for i, c in enumerate(cols)],
-            *[F.count_distinct(F.col(f"`{c}`")).alias(f"_dist_{i}") for i, c in enumerate(cols)],
-        )
-        rows = F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.lit(i + 1).alias("ordinal"),
-                        F.lit(dtype).alias("data_type"),
-                        F.col(f"_null_{i}").alias("n_null"),
-                        F.col(f"_dist_{i}").alias("n_distinct"),
-                    )
-                    for i, (c, dtype) in enumerate(df.dtypes)
-                ]
-            )
-        ).alias("r")
-        frames.append(
-            wide.select(F.lit(t).alias("table_name"), F.col("_n").alias("n_rows"), rows).select(
-                "table_name",
-                "r.column_name",
-                "r.ordinal",
-                "r.data_type",
-                "n_rows",
-                F.lit(len(cols)).alias("n_columns"),
-                "r.n_null",
-                "r.n_distinct",
-            )
-        )
-    return _union(frames)
+    """Per table and column: position, type, rows, columns, nulls and distinct values.
+
+    Each column is counted on its own, so that no task holds the distinct values of several columns.
+    """
+    tables = [(t, read_table(spark, data_dir, t)) for t in PROFILED_TABLES]
+    return _union([column_profile(df, t, i) for t, df in tables for i in range(1, len(df.columns) + 1)])
 
 
 def numeric_long(df: DataFrame, table: str) -> DataFrame:
