@@ -70,3 +70,18 @@ def test_emptied_partition_reads_empty_and_a_lost_one_fails(spark):
     manifest["written"].append("2017-03-01")  # as if this month's folder had been removed
     with pytest.raises(AnalysisException):
         table.read().count()
+
+
+def test_an_upsert_shuffles_the_table_once(spark):
+    """Merged rows already lie by month, so that writing them needs no second shuffle."""
+    columns = "store long, item long, date date, sales long, recorded_at timestamp, n_versions long, reason string"
+    at = dt.datetime(2017, 1, 9)
+    old = spark.createDataFrame([(1, i, dt.date(2017, 1 + i % 3, 1), 5, at, 1, None) for i in range(90)], columns)
+    new = spark.createDataFrame([(1, 3, dt.date(2017, 1, 1), 7, at + dt.timedelta(1), 2, None)], columns)
+    merged = ingest.merge_states(old, new, pieces=2)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    place = (F.trunc("date", "month").alias("month"), F.pmod(F.xxhash64("store", "item"), F.lit(2)).alias("piece"))
+    tasks = merged.select(*place, F.spark_partition_id().alias("task")).distinct()
+    assert tasks.count() == tasks.select("month", "piece").distinct().count()
+    row = merged.where("item = 3").first()
+    assert merged.count() == 90 and (row.sales, row.n_versions) == (7, 3)

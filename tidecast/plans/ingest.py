@@ -24,6 +24,8 @@ from tidecast.sources.versioned import VersionedTable, month_of
 
 KEY = ("store", "item", "date")
 COLUMNS = ("store", "item", "date", "sales", "recorded_at", "n_versions")
+#: Rows of a month that one task merges and writes as one file, about.
+ROWS_TOGETHER = 1_000_000
 UPSERT_CUTOFF = dt.datetime(2017, 7, 1)
 
 
@@ -55,9 +57,14 @@ def key_state(rows: DataFrame) -> DataFrame:
     return _finish(v)
 
 
-def merge_states(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Combine two key states: the newer version wins and the row counts add."""
-    both = old.unionByName(new).groupBy(*KEY).agg(
+def merge_states(old: DataFrame, new: DataFrame, pieces: int = 1) -> DataFrame:
+    """Combine two key states: the newer version wins and the row counts add.
+
+    Rows are gathered by month, in ``pieces`` groups of series each, so that the result can be written
+    by month without another shuffle.
+    """
+    place = {"_month": month_of("date")(), "_piece": F.pmod(F.xxhash64("store", "item"), F.lit(pieces))}
+    both = old.unionByName(new).withColumns(place).repartition(*place).groupBy(*place, *KEY).agg(
         F.max(F.struct("recorded_at", "sales")).alias("_v"), F.sum("n_versions").alias("n_versions")
     )
     return _finish(both)
@@ -97,8 +104,11 @@ def upsert(table: VersionedTable, rows: DataFrame, batch_id: str) -> bool:
     incoming = key_state(rows).persist()
     months = table.partitions_of(incoming)
     old = table.read(months)
-    merged = incoming if old is None else merge_states(old.select(*incoming.columns), incoming)
-    table.commit(merged, months, batch_id)
+    if old is None:
+        table.commit(incoming, months, batch_id)
+    else:
+        pieces = 1 + (old.count() + incoming.count()) // (max(1, len(months)) * ROWS_TOGETHER)
+        table.commit(merge_states(old.select(*incoming.columns), incoming, pieces), months, batch_id, gathered=True)
     incoming.unpersist()
     return True
 

@@ -83,16 +83,18 @@ class VersionedTable:
         )
 
     def commit(self, df: DataFrame, partitions: list[str] | None = None,
-               batch_id: str | None = None) -> int:
+               batch_id: str | None = None, gathered: bool = False) -> int:
         """Write ``df`` as the new content of ``partitions`` (all of them when None).
 
         Rows are gathered by partition before the write, in tasks of even size, so that the number
-        of files follows the size of a partition.
+        of files follows the size of a partition. Rows that are ``gathered`` already are written as they lie.
         """
         folders = [n for n in list_dir(self.spark, self.path) if n.startswith("v=")]
         version = max((int(n[2:]) for n in folders), default=0) + 1
         folder = f"{self.path}/v={version:06d}"
-        staged = df.withColumn(self.col, self.derive().cast("string")).hint("rebalance", F.col(self.col))
+        staged = df.withColumn(self.col, self.derive().cast("string"))
+        if not gathered:
+            staged = staged.hint("rebalance", F.col(self.col))
         staged.write.partitionBy(self.col).parquet(folder)
         prefix = f"{self.col}="
         written = [n[len(prefix):] for n in list_dir(self.spark, folder) if n.startswith(prefix)]
