@@ -95,7 +95,7 @@ class VersionedTable:
         staged = df.withColumn(self.col, self.derive().cast("string"))
         if not gathered:
             staged = staged.hint("rebalance", F.col(self.col))
-        staged.write.partitionBy(self.col).parquet(folder)
+        staged.write.partitionBy(self.col).option("compression", "zstd").parquet(folder)
         prefix = f"{self.col}="
         written = [n[len(prefix):] for n in list_dir(self.spark, folder) if n.startswith(prefix)]
         manifest = {
