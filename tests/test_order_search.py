@@ -78,3 +78,9 @@ def test_every_test_month_of_a_station_has_a_forecast(spark, sf001):
     error = (scored["yhat"] - scored["co2"]).abs().groupby(scored["station"]).mean()
     assert np.allclose(error, scored.groupby("station")["mae"].first())
     assert set(out["station"]) <= set(duck(sf001, "SELECT DISTINCT station FROM co2_readings")["station"])
+
+
+def test_the_search_reads_series_that_are_made_once(spark, sf001):
+    series = passengers.sarima_series(spark, sf001)
+    assert not [f for f in series.inputFiles() if "passenger_months" in f or "co2_readings" in f]
+    assert {r.source for r in series.select("source").distinct().collect()} == {"passenger_months", "co2_readings"}
