@@ -85,3 +85,11 @@ def test_an_upsert_shuffles_the_table_once(spark):
     assert tasks.count() == tasks.select("month", "piece").distinct().count()
     row = merged.where("item = 3").first()
     assert merged.count() == 90 and (row.sales, row.n_versions) == (7, 3)
+
+
+def test_daily_totals_shuffle_totals_only(spark):
+    rows = spark.sql("SELECT * FROM VALUES (1, 1, DATE '2017-01-01', 5), (1, 2, DATE '2017-01-01', 7), (2, 1, DATE '2017-01-01', 1)"
+                     " AS t(store, item, date, sales)")
+    totals = stream.store_daily(rows)
+    assert sorted((r.store, r.sales_sum, r.n_series) for r in totals.collect()) == [(1, 12, 2), (2, 1, 1)]
+    assert totals._jdf.queryExecution().sparkPlan().toString().count("HashAggregate") == 2

@@ -21,10 +21,12 @@ from tidecast.sources.versioned import VersionedTable, month_of
 
 
 def store_daily(valid: DataFrame) -> DataFrame:
-    """Daily sales total and series count per store over valid current rows."""
-    return valid.groupBy("store", "date").agg(
-        F.sum("sales").alias("sales_sum"), F.count_distinct("item").alias("n_series")
-    )
+    """Daily sales total and series count per store over valid current rows.
+
+    The clean table has one row per store, item and date, so that counting rows counts series, and only
+    the totals are shuffled.
+    """
+    return valid.groupBy("store", "date").agg(F.sum("sales").alias("sales_sum"), F.count("item").alias("n_series"))
 
 
 def series_latest(valid: DataFrame) -> DataFrame:
