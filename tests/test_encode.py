@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from tidecast.operators.encode import one_hot
 from tidecast.plans import demand, ingest
 from tidecast.sources.tables import SCHEMAS
 
@@ -19,6 +20,15 @@ def test_every_level_gets_a_column_and_nulls_get_zeros(spark):
         (monday, 6, None, 1, 0, 1, 1, 0, 1, 0), (sunday, 1, None, 1, 0, 0, 0, 1, 0, 1), (sunday, None, 9, 0, 1, 1, 0, 1, 0, 1)], key=str)
 
 
+def test_a_level_is_looked_up_once_however_many_columns_it_fills(spark):
+    rows = spark.createDataFrame([(1, 12), (2, None), (3, 99), (4, 0)], "id long, shop long")
+    levels = [str(k) for k in range(40)]
+    out = one_hot(rows, {"shop": rows["shop"]}, {"shop": levels}, keep=["id"])
+    ones = {r["id"]: [c for c in out.columns[1:] if r[c] == 1] for r in out.collect()}
+    assert ones == {1: ["shop_12"], 2: [], 3: [], 4: ["shop_0"]}
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("as string") == 1
+
+
 def test_a_loaded_table_refuses_another_first_load(spark, tmp_path):
     rows = spark.createDataFrame([(dt.date(2017, 1, 2), 3, 7, 5, dt.datetime(2017, 1, 3))], SCHEMAS["demand_history"])
     table = ingest.open_table(spark, str(tmp_path / "t"))
