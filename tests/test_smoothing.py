@@ -199,3 +199,15 @@ def test_holt_winters_wins_on_trend_and_season(spark):
         best[model] = sm.pick_winners(sc, ["series_id"], sm.MODELS[model].params).toPandas().set_index("series_id").mae
     assert (best["hw_add"] < best["holt"]).all() and (best["hw_add"] < best["ses"]).all()
     assert (best["hw_add"] < 1.0).all()
+
+
+@pytest.mark.parametrize("model", list(sm.MODELS))
+def test_series_fitted_side_by_side_get_the_states_of_single_fits(model):
+    series = 50 + 10 * np.sin(np.arange(3 * 40).reshape(3, 40)) + np.arange(3)[:, None]
+    params = sm.grid(*[[0.2, 0.7]] * len(sm.MODELS[model].params))
+    together = sm.fit(model, series, params)
+    ahead = sm.forecast(model, together, 5)
+    for k, y in enumerate(series):
+        alone = sm.fit(model, y, params)
+        assert together["sse"][k] == pytest.approx(alone["sse"], rel=1e-12)
+        assert ahead[k] == pytest.approx(sm.forecast(model, alone, 5), rel=1e-12)
